@@ -9,7 +9,7 @@ form: two records with the same keys and values give the same text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafscore.functions.text import utrim
@@ -37,6 +37,17 @@ def parse_strict(text: Column) -> Column:
     return F.when(ok, F.try_variant_get(one, "$[0]", "variant"))
 
 
+def with_value(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` holding ``value`` computed exactly once per row.
+
+    Catalyst inlines a projected expression into every later use (and pushes
+    filters on it below the projection), so a parsed JSON value read by ten
+    accessors would be parsed ten times.  Producing it from a one-element
+    ``explode`` makes it a real attribute that later steps only read.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_line(line: Column) -> Column:
     """Parse a feed line trimmed of Unicode white space as one JSON value."""
     return parse_strict(utrim(line))

@@ -29,10 +29,9 @@ def qualifying(records: DataFrame, order: list[str]) -> DataFrame:
     Adds ``product_code``, ``record`` (canonical JSON text) and ``arrival``, a
     struct of the ``order`` columns that sorts records in arrival order.
     """
-    code = J.field(F.col("v"), "code")
+    objects = records.filter(J.is_object(F.col("v")))
     return (
-        records.filter(J.is_object(F.col("v")))
-        .withColumn("product_code", J.code_text(code))
+        J.with_value(objects, "product_code", J.code_text(J.field(F.col("v"), "code")))
         .filter(F.col("product_code").isNotNull())
         .withColumn("record", F.to_json("v"))
         .withColumn("arrival", F.struct(*order))
@@ -40,8 +39,13 @@ def qualifying(records: DataFrame, order: list[str]) -> DataFrame:
 
 
 def feed_attempts(lines: DataFrame) -> DataFrame:
-    """Qualifying records of JSON-lines feed lines, in arrival order."""
-    records = classify_lines(lines).filter(F.col("kind") == "record")
+    """Qualifying records of JSON-lines feed lines, in arrival order.
+
+    ``lines`` may already carry ``kind`` and ``v`` from :func:`classify_lines`
+    (for instance read back from a materialized copy); otherwise they are parsed.
+    """
+    classified = lines if "kind" in lines.columns else classify_lines(lines)
+    records = classified.filter(F.col("kind") == "record")
     return qualifying(records, ["received_at", "feed_file", "line_no", "line_id"])
 
 
@@ -79,7 +83,7 @@ def as_raw_rows(new_rows: DataFrame, ingested_at: Column | None = None) -> DataF
 
 def attempt_counts(lines: DataFrame) -> DataFrame:
     """Per feed file: record lines, error lines and attempted (qualifying) records."""
-    c = classify_lines(lines)
+    c = lines if "kind" in lines.columns else classify_lines(lines)
     code = J.field(F.col("v"), "code")
     attempted = (F.col("kind") == "record") & J.is_object(F.col("v")) & J.code_text(code).isNotNull()
     return c.groupBy("feed_file").agg(

@@ -229,9 +229,9 @@ def ingredient_id(name: Column) -> Column:
     return F.xxhash64(F.lit("ingredient"), name)
 
 
-def product_id(source: Column, code: Column) -> Column:
-    """Stable product id from the natural key (source, code)."""
-    return F.xxhash64(F.lit("product"), source, code)
+def product_id(code: Column) -> Column:
+    """Stable product id from the product code (codes are unique across sources)."""
+    return F.xxhash64(F.lit("product"), code)
 
 
 def build_ingredients(mentions: DataFrame) -> DataFrame:

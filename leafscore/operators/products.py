@@ -32,7 +32,7 @@ PRODUCT_COLUMNS = [
 
 def parsed_raw(raw: DataFrame) -> DataFrame:
     """Stored raw rows with a product code, their JSON parsed once into ``v``."""
-    return raw.filter(F.col("product_code").isNotNull()).withColumn("v", F.try_parse_json("raw_json"))
+    return J.with_value(raw.filter(F.col("product_code").isNotNull()), "v", F.try_parse_json("raw_json"))
 
 
 def extract_fields(raw: DataFrame) -> DataFrame:

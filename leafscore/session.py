@@ -42,7 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        # Without a checkpoint folder, fall back to the warehouse folder, which a
+        # cluster also keeps on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_leafscore_work"
     return root.rstrip("/")
 
 

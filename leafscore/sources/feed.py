@@ -20,12 +20,14 @@ ARRIVAL = ["received_at", "feed_file", "line_no"]
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` (blank, record, error) and the parsed value ``v`` to feed lines."""
-    trimmed = utrim(F.col("line"))
-    v = J.parse_strict(trimmed)
-    return lines.withColumn("v", v).withColumn(
-        "kind",
-        F.when(trimmed == "", F.lit("blank")).when(F.col("v").isNotNull(), F.lit("record")).otherwise(F.lit("error")),
+    trimmed = J.with_value(lines, "_trimmed", utrim(F.col("line")))
+    parsed = J.with_value(trimmed, "v", J.parse_strict(F.col("_trimmed")))
+    kind = (
+        F.when(F.col("_trimmed") == "", F.lit("blank"))
+        .when(F.col("v").isNotNull(), F.lit("record"))
+        .otherwise(F.lit("error"))
     )
+    return parsed.withColumn("kind", kind).drop("_trimmed")
 
 
 def read_jsonl(lines: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def load_report(lines: DataFrame, max_examples: int = 10) -> DataFrame:
     ``first_errors`` keeps the smallest line numbers only, so each partial
     aggregate carries at most ``max_examples`` numbers per file.
     """
-    c = classify_lines(lines)
+    c = lines if "kind" in lines.columns else classify_lines(lines)
     is_err = F.col("kind") == "error"
     per_file = c.groupBy("feed_file").agg(
         F.count_if(F.col("kind") == "record").alias("records"),
@@ -98,8 +100,7 @@ def document_records(docs: DataFrame) -> DataFrame:
     nothing; any other value, null included, is one record at position 1.
     Documents that do not parse yield nothing (see :func:`failed_documents`).
     """
-    v = parse_document(F.col("body"))
-    parsed = docs.withColumn("v", v).filter(F.col("v").isNotNull())
+    parsed = J.with_value(docs, "v", parse_document(F.col("body"))).filter(F.col("v").isNotNull())
     is_array = F.coalesce(J.vtype(F.col("v")).startswith("ARRAY"), F.lit(False))
     elements = F.when(is_array, F.try_variant_get(F.col("v"), "$", "array<variant>")).otherwise(
         F.array(F.col("v"))
