@@ -164,16 +164,19 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
 
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
     fresh = N.new_codes(winners, store.raw())
-    staged = store.append_new(
-        "raw_products_runs",
-        fresh.select("product_code", "source", "line_id", "record", F.col("arrival.feed_file").alias("feed_file")),
-        ["product_code"],
-    )
-    store.append_new(
-        "raw_products",
-        N.as_raw_rows(staged, _ts(run_time)),
-        ["product_code"],
+    # Raw rows keep the line they came from, so each run can report per file.
+    rows = (
+        fresh.select(
+            F.xxhash64(F.lit("raw"), "product_code").alias("id"),
+            "source",
+            "product_code",
+            F.col("record").alias("raw_json"),
+            _ts(run_time).alias("ingested_at"),
+            F.col("arrival.feed_file").alias("feed_file"),
+            "line_id",
+        )
     )
+    staged = store.append_new("raw_products", rows, ["product_code"])
     store.append_new("quarantine", S.rejected_lines(classified), ["line_id"])
     report = S.load_report(classified)
     store.overwrite(f"load_reports/{run_time:%Y%m%dT%H%M%S}", report)

@@ -61,6 +61,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry raw JSON text: every later step runs text rules per row.
+TEXT_TABLES = {"feed_lines", "feed_documents", "raw_products"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields too few partitions.
+
+    A single large row group (or a gzip file) is read by one task; the JSON and
+    text rules that follow are CPU-bound, so such a scan is re-partitioned round
+    robin to the default parallelism.  Scans that already have enough splits are
+    left alone and cost no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one input table with its declared schema (text tables spread for parallelism)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
