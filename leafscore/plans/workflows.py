@@ -13,15 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafscore.operators import classify as C
 from leafscore.operators import impact as I
-from leafscore.operators import ingredients as G
-from leafscore.operators import quality as Q
 from leafscore.operators.inference import zero_shot_inference as run_inference
 from leafscore.plans import commands as K
 from leafscore.plans.jobs import model
 from leafscore.session import configure, new_workspace
-from leafscore.sources import csv_files as V
 from leafscore.sources.tables import load
 
 PARSED_PRODUCT_COLUMNS = [
@@ -132,102 +128,3 @@ def zero_shot_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     names = load(spark, data_dir, "label_logits").select("ingredient_name")
     return run_inference(names, "database").unionByName(run_inference(names, "csv"))
-
-
-# -- file route ----------------------------------------------------------------
-
-
-def _export_csv(spark: SparkSession, data_dir: str, label: str):
-    """Write the parsed registry, products and links as CSV; return (model, folder)."""
-    m = model(spark, data_dir)
-    folder = new_workspace(spark, label)
-    V.write_csv(m.registry.select(G.ingredient_id(F.col("inci_name")).alias("id"), "inci_name"), f"{folder}/ingredients")
-    V.write_csv(
-        m.products.select(G.product_id(F.col("code")).alias("id"), "code", "source", "product_name"),
-        f"{folder}/products",
-    )
-    V.write_csv(
-        m.links.select(
-            G.product_id(F.col("code")).alias("product_id"),
-            G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
-            "percentage_estimated",
-            "rank",
-        ),
-        f"{folder}/product_ingredients",
-    )
-    V.write_csv(spark.createDataFrame([], V.EMISSIONS_CSV), f"{folder}/ingredient_emissions")
-    return m, folder
-
-
-def read_csv_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Round trip of the curated tables through CSV; registry names with link counts."""
-    _, folder = _export_csv(spark, data_dir, "csv-tables")
-    t = V.read_csv_tables(spark, folder)
-    counts = t["links"].groupBy(F.col("ingredient_id").alias("id")).agg(F.count("*").alias("link_count"))
-    return t["ingredients"].join(counts, "id", "left").select(
-        "inci_name", F.coalesce("link_count", F.lit(0)).cast("bigint").alias("link_count")
-    )
-
-
-def _csv_scoring(spark: SparkSession, data_dir: str) -> dict:
-    """Score pending registry names with the csv template (no threshold) and rate by equal share."""
-    m, folder = _export_csv(spark, data_dir, "csv-route")
-    run_at = m.run_time.strftime("%Y-%m-%d %H:%M:%S")
-    t = V.read_csv_tables(spark, folder)
-    done = t["emissions"].select(F.col("ingredient_id").alias("id"))
-    pending = t["ingredients"].join(done, "id", "left_anti")
-    preds = C.classify_ingredients(m.logits).filter(F.col("template") == "csv")
-    scored = pending.join(preds, pending["inci_name"] == preds["ingredient_name"]).select(
-        F.col("id").alias("ingredient_id"),
-        "estimated_impact",
-        F.bround("confidence_score", 4).alias("confidence_score"),
-        "method",
-        F.lit(run_at).alias("created_at"),
-    )
-    V.write_csv(scored, f"{folder}/ingredient_emissions", mode="append")
-    emissions = V.read_csv(spark, f"{folder}/ingredient_emissions", V.EMISSIONS_CSV)
-    links = t["links"].join(t["products"].select(F.col("id").alias("product_id"), "code"), "product_id").join(
-        emissions.select("ingredient_id", "estimated_impact"), "ingredient_id"
-    )
-    scored_links = links.select(
-        "code", "percentage_estimated", "estimated_impact", I.impact_value(F.col("estimated_impact")).alias("impact_value")
-    )
-    ratings = I.product_impact_equal_share(scored_links)
-    metrics = ratings.select(
-        G.product_id(F.col("code")).alias("product_id"),
-        "code",
-        "avg_score",
-        "estimated_impact",
-        "method",
-        F.lit(run_at).alias("updated_at"),
-    )
-    V.write_csv(metrics, f"{folder}/co2_metrics", mode="overwrite")
-    V.write_csv(Q.field_completeness(m.products), f"{folder}/data_field_counts", mode="overwrite")
-    return {"folder": folder, "registry": t["ingredients"], "emissions": emissions}
-
-
-def csv_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _csv_scoring(spark, data_dir)
-    metrics = V.read_csv(spark, f"{out['folder']}/co2_metrics", V.METRICS_CSV)
-    return metrics.select("code", "avg_score", "estimated_impact", "method")
-
-
-def write_csv_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _csv_scoring(spark, data_dir)
-    names = out["registry"].select(F.col("id").alias("ingredient_id"), "inci_name")
-    return out["emissions"].join(names, "ingredient_id").select(
-        "inci_name", "estimated_impact", "confidence_score", "method", "created_at"
-    )
-
-
-def publish_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the file route's emission and metric CSVs into the two result tables."""
-    out = _csv_scoring(spark, data_dir)
-    store = K.TableStore(spark, f"{out['folder']}/published")
-    emissions = V.read_csv(spark, f"{out['folder']}/ingredient_emissions", V.EMISSIONS_CSV)
-    store.overwrite("ingredient_emissions", emissions.withColumn("created_at", F.to_timestamp_ntz("created_at")))
-    metrics = V.read_csv(spark, f"{out['folder']}/co2_metrics", V.METRICS_CSV)
-    published = store.overwrite(
-        "co2_metrics", metrics.withColumn("updated_at", F.to_timestamp_ntz("updated_at"))
-    )
-    return published.select("code", "estimated_impact", "method", "updated_at")
