@@ -115,3 +115,43 @@ def template_agreement(predictions: DataFrame) -> DataFrame:
         "csv_confidence",
         (F.col("database_label") == F.col("csv_label")).alias("agree"),
     )
+
+
+# DuckDB SQL over the input tables (as views named after them) stating what
+# classify_ingredients, confidence_filter and template_agreement return over the
+# scorer table; tests compare the jobs with it.
+# First usable scoring per (name, template), turned into label and probability.
+CLASSIFY_INGREDIENTS_SQL = """
+WITH usable AS (
+  SELECT * FROM label_logits
+  WHERE logit_low IS NOT NULL AND logit_medium IS NOT NULL AND logit_high IS NOT NULL
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ingredient_name, template ORDER BY scored_at, score_id) AS rn
+  FROM usable
+), first AS (
+  SELECT *, GREATEST(logit_low, logit_medium, logit_high) AS top FROM ranked WHERE rn = 1
+)
+SELECT ingredient_name, template,
+       CASE WHEN logit_high = top THEN 'high' WHEN logit_medium = top THEN 'medium' ELSE 'low' END AS estimated_impact,
+       EXP(top) / (EXP(logit_low) + EXP(logit_medium) + EXP(logit_high)) AS confidence_score,
+       'zero-shot-distilbart' AS method,
+       scored_at
+FROM first
+"""
+
+# Database-template predictions that reach the 0.6 threshold.
+CONFIDENCE_FILTER_SQL = f"""
+SELECT ingredient_name, estimated_impact, confidence_score, method
+FROM ({CLASSIFY_INGREDIENTS_SQL}) p
+WHERE template = 'database' AND confidence_score >= 0.6
+"""
+
+# Labels under both templates side by side.
+TEMPLATE_AGREEMENT_SQL = f"""
+WITH p AS ({CLASSIFY_INGREDIENTS_SQL})
+SELECT d.ingredient_name, d.estimated_impact AS database_label, c.estimated_impact AS csv_label,
+       d.confidence_score AS database_confidence, c.confidence_score AS csv_confidence,
+       d.estimated_impact = c.estimated_impact AS agree
+FROM p d JOIN p c ON d.ingredient_name = c.ingredient_name
+WHERE d.template = 'database' AND c.template = 'csv'
+"""

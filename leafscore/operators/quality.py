@@ -233,3 +233,22 @@ def constraint_audit(
     ]
     audit = reduce(DataFrame.unionByName, rules)
     return audit.withColumn("passed", F.col("violations") == 0)
+
+
+# DuckDB SQL over the input tables (as views named after them) stating what
+# source_counts and profile_raw return; tests compare the jobs with it.
+# Source sizes of the raw store.
+SOURCE_COUNTS_SQL = """
+SELECT source, COUNT(*) AS record_count
+FROM raw_products
+GROUP BY source
+"""
+
+# Profile of the raw store.
+PROFILE_RAW_SQL = """
+SELECT COUNT(*) AS total_count,
+       COUNT(DISTINCT source) AS unique_sources,
+       MIN(ingested_at) AS earliest_date,
+       MAX(ingested_at) AS latest_date
+FROM raw_products
+"""

@@ -59,6 +59,10 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.load_report(_lines(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.quarantine_summary(_lines(spark, data_dir))
+
+
 def read_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return S.read_json_document(load(spark, data_dir, "feed_documents"))

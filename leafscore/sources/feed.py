@@ -54,6 +54,36 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(lines: DataFrame, max_examples: int = 10) -> DataFrame:
+    """Per export file and reject reason: how many lines, when they arrived, which ones.
+
+    Reasons are those of :func:`rejected_lines` (``malformed_json``,
+    ``not_an_object``).  ``first_lines`` holds the smallest line numbers only; the
+    row-number filter becomes a per-partition top-k before the shuffle, so a file
+    full of bad lines still sends at most ``max_examples`` numbers per partition.
+    """
+    c = lines if "kind" in lines.columns else classify_lines(lines)
+    rejected = rejected_lines(c)
+    counts = rejected.groupBy("feed_file", "reason").agg(
+        F.count("*").alias("lines"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("feed_file", "reason").orderBy("line_no")
+    firsts = (
+        rejected.select("feed_file", "reason", "line_no")
+        .withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") <= max_examples)
+        .groupBy("feed_file", "reason")
+        .agg(F.array_sort(F.collect_list("line_no")).alias("first_lines"))
+    )
+    return counts.join(firsts, ["feed_file", "reason"]).select(
+        "feed_file", "reason", "lines", "first_lines", "first_received_at", "last_received_at"
+    )
+
+
 def load_report(lines: DataFrame, max_examples: int = 10) -> DataFrame:
     """Per export file: record and error line counts and the first error line numbers.
 

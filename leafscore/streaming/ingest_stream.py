@@ -47,13 +47,18 @@ def stored_codes(spark: SparkSession, base_raw: DataFrame, store_root: str, befo
 
 def ingest_batch(spark: SparkSession, base_raw: DataFrame, store_root: str, lines: DataFrame, batch_id: int) -> None:
     """Run the ingest rule on one micro-batch of lines and write its two outputs."""
-    classified = S.classify_lines(lines)
-    winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
-    fresh = winners.join(stored_codes(spark, base_raw, store_root, batch_id), "product_code", "left_anti").select(
-        "product_code", "source", "line_id", "record", F.localtimestamp().cast("timestamp_ntz").alias("ingested_at")
-    )
-    fresh.write.mode("overwrite").parquet(f"{store_root}/raw_stream/batch_id={batch_id}")
-    S.rejected_lines(classified).write.mode("overwrite").parquet(f"{store_root}/quarantine/batch_id={batch_id}")
+    # Both outputs read the parsed lines; keep them for the batch so each line is
+    # parsed once (a lost cached block is recomputed from the replayable source).
+    classified = S.classify_lines(lines).persist()
+    try:
+        winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
+        fresh = winners.join(stored_codes(spark, base_raw, store_root, batch_id), "product_code", "left_anti").select(
+            "product_code", "source", "line_id", "record", F.localtimestamp().cast("timestamp_ntz").alias("ingested_at")
+        )
+        fresh.write.mode("overwrite").parquet(f"{store_root}/raw_stream/batch_id={batch_id}")
+        S.rejected_lines(classified).write.mode("overwrite").parquet(f"{store_root}/quarantine/batch_id={batch_id}")
+    finally:
+        classified.unpersist()
 
 
 def start(

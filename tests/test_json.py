@@ -67,3 +67,21 @@ def test_code_text(spark, doc, code):
     df = spark.createDataFrame([(doc,)], "d string")
     got = df.select(J.code_text(J.field(F.try_parse_json("d"), "code")).alias("c")).first()["c"]
     assert got == code
+
+
+def test_quarantine_summary_counts_and_first_lines(spark):
+    import datetime as dt
+
+    from leafscore.sources import feed as S
+    from leafscore.sources.tables import FEED_LINES
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up export lines: twelve malformed lines, two non-objects, one record, one blank.
+    texts = ["{bad"] * 12 + ["[1]", '"text"', '{"code":"1"}', "  "]
+    rows = [(i, "f.jsonl", i + 1, "s", t0 + dt.timedelta(seconds=i), t) for i, t in enumerate(texts)]
+    out = {r.reason: r for r in S.quarantine_summary(spark.createDataFrame(rows, FEED_LINES)).collect()}
+    assert set(out) == {"malformed_json", "not_an_object"}
+    assert out["malformed_json"].lines == 12
+    assert list(out["malformed_json"].first_lines) == list(range(1, 11))
+    assert out["malformed_json"].last_received_at == t0 + dt.timedelta(seconds=11)
+    assert (out["not_an_object"].lines, list(out["not_an_object"].first_lines)) == (2, [13, 14])
