@@ -60,6 +60,40 @@ def classify_ingredients(logits: DataFrame) -> DataFrame:
     )
 
 
+def rescoring_drift(logits: DataFrame) -> DataFrame:
+    """Pairs (name, template) with more than one usable scoring: kept against latest.
+
+    The kept prediction is the first usable scoring (what the store holds); the
+    latest is the most recent one.  ``changed`` marks pairs whose label would
+    differ if the latest scoring were used.  Both ends come from ``min`` and
+    ``max`` over structs, so a pair rescored many times stays one partial
+    aggregate per partition.
+    """
+    usable = logits.filter(
+        F.col("logit_low").isNotNull() & F.col("logit_medium").isNotNull() & F.col("logit_high").isNotNull()
+    )
+    row = F.struct("scored_at", "score_id", "logit_low", "logit_medium", "logit_high")
+    ends = (
+        usable.groupBy("ingredient_name", "template")
+        .agg(F.count("*").alias("scorings"), F.min(row).alias("a"), F.max(row).alias("b"))
+        .filter(F.col("scorings") >= 2)
+    )
+    kept_label, kept_prob = softmax_top(F.col("a.logit_low"), F.col("a.logit_medium"), F.col("a.logit_high"))
+    last_label, last_prob = softmax_top(F.col("b.logit_low"), F.col("b.logit_medium"), F.col("b.logit_high"))
+    return ends.select(
+        "ingredient_name",
+        "template",
+        "scorings",
+        kept_label.alias("kept_label"),
+        kept_prob.alias("kept_confidence"),
+        F.col("a.scored_at").alias("kept_scored_at"),
+        last_label.alias("latest_label"),
+        last_prob.alias("latest_confidence"),
+        F.col("b.scored_at").alias("latest_scored_at"),
+        (kept_label != last_label).alias("changed"),
+    )
+
+
 def confidence_filter(
     predictions: DataFrame,
     template: str = "database",
@@ -155,3 +189,30 @@ SELECT d.ingredient_name, d.estimated_impact AS database_label, c.estimated_impa
 FROM p d JOIN p c ON d.ingredient_name = c.ingredient_name
 WHERE d.template = 'database' AND c.template = 'csv'
 """
+
+# Pairs scored more than once: first usable scoring against the latest one.
+RESCORING_DRIFT_SQL = """
+WITH usable AS (
+  SELECT * FROM label_logits
+  WHERE logit_low IS NOT NULL AND logit_medium IS NOT NULL AND logit_high IS NOT NULL
+), ranked AS (
+  SELECT *,
+         ROW_NUMBER() OVER (PARTITION BY ingredient_name, template ORDER BY scored_at, score_id) AS up,
+         ROW_NUMBER() OVER (PARTITION BY ingredient_name, template ORDER BY scored_at DESC, score_id DESC) AS down,
+         COUNT(*) OVER (PARTITION BY ingredient_name, template) AS scorings,
+         GREATEST(logit_low, logit_medium, logit_high) AS top
+  FROM usable
+), labelled AS (
+  SELECT *,
+         CASE WHEN logit_high = top THEN 'high' WHEN logit_medium = top THEN 'medium' ELSE 'low' END AS label,
+         EXP(top) / (EXP(logit_low) + EXP(logit_medium) + EXP(logit_high)) AS confidence
+  FROM ranked
+)
+SELECT a.ingredient_name, a.template, a.scorings,
+       a.label AS kept_label, a.confidence AS kept_confidence, a.scored_at AS kept_scored_at,
+       b.label AS latest_label, b.confidence AS latest_confidence, b.scored_at AS latest_scored_at,
+       a.label <> b.label AS changed
+FROM labelled a JOIN labelled b
+  ON a.ingredient_name = b.ingredient_name AND a.template = b.template
+WHERE a.up = 1 AND b.down = 1 AND a.scorings >= 2
+"""

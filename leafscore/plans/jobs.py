@@ -217,6 +217,11 @@ def confidence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.confidence_filter(C.classify_ingredients(load(spark, data_dir, "label_logits")))
 
 
+def rescoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return C.rescoring_drift(load(spark, data_dir, "label_logits"))
+
+
 def template_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return C.template_agreement(C.classify_ingredients(load(spark, data_dir, "label_logits")))

@@ -16,6 +16,7 @@ CASES = [
     (jobs.classify_ingredients, classify.CLASSIFY_INGREDIENTS_SQL),
     (jobs.confidence_filter, classify.CONFIDENCE_FILTER_SQL),
     (jobs.template_agreement, classify.TEMPLATE_AGREEMENT_SQL),
+    (jobs.rescoring_drift, classify.RESCORING_DRIFT_SQL),
 ]
 
 
