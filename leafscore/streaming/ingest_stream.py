@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafscore.operators import ingest as N
 from leafscore.sources import feed as S
-from leafscore.sources.tables import FEED_LINES
+from leafscore.sources.tables import FEED_LINES, spread
 
 STREAM_ROWS = "product_code string, source string, line_id bigint, record string, ingested_at timestamp_ntz"
 
@@ -47,9 +47,11 @@ def stored_codes(spark: SparkSession, base_raw: DataFrame, store_root: str, befo
 
 def ingest_batch(spark: SparkSession, base_raw: DataFrame, store_root: str, lines: DataFrame, batch_id: int) -> None:
     """Run the ingest rule on one micro-batch of lines and write its two outputs."""
-    # Both outputs read the parsed lines; keep them for the batch so each line is
-    # parsed once (a lost cached block is recomputed from the replayable source).
-    classified = S.classify_lines(lines).persist()
+    # A micro-batch of one large file arrives as one split; spread it before the
+    # JSON parse.  Both outputs read the parsed lines, so they are kept for the
+    # batch and each line is parsed once (a lost cached block is recomputed from
+    # the replayable source).
+    classified = S.classify_lines(spread(lines)).persist()
     try:
         winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
         fresh = winners.join(stored_codes(spark, base_raw, store_root, batch_id), "product_code", "left_anti").select(
