@@ -29,7 +29,7 @@ MENTIONS_TYPE = "array<struct<seq:int,name:string,percentage:double,rank:int,ori
 
 
 def _structured_elements(v: Column) -> Column:
-    """Elements of the ``ingredients`` array with position, raw name, cleaning and verdict.
+    """Elements of the ``ingredients`` array with position, raw name, cleaning and decision.
 
     A non-array counts as empty; a non-object element keeps its position but has
     no raw name and gives no element.  Nested ingredient lists are not visited.
@@ -182,7 +182,7 @@ def clean_ingredient_names(products: DataFrame) -> DataFrame:
 
 
 def filter_ingredients(products: DataFrame) -> DataFrame:
-    """Every cleaned structured mention with its verdict; rejects keep their reason."""
+    """Every cleaned structured mention with its decision; rejects keep their reason."""
     return structured_elements(products).select(
         "code", "position", "cleaned", F.col("reason").isNull().alias("valid"), "reason"
     )
