@@ -64,7 +64,9 @@ def vtype(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object.  Casting to an empty struct checks only the value's
+    type, where :func:`vtype` would describe the whole nested document."""
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
 
 
 def is_string(v: Column) -> Column:
