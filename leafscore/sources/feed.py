@@ -131,10 +131,8 @@ def document_records(docs: DataFrame) -> DataFrame:
     Documents that do not parse yield nothing (see :func:`failed_documents`).
     """
     parsed = J.with_value(docs, "v", parse_document(F.col("body"))).filter(F.col("v").isNotNull())
-    is_array = F.coalesce(J.vtype(F.col("v")).startswith("ARRAY"), F.lit(False))
-    elements = F.when(is_array, F.try_variant_get(F.col("v"), "$", "array<variant>")).otherwise(
-        F.array(F.col("v"))
-    )
+    # The cast to an array succeeds exactly for arrays (empty ones included).
+    elements = F.coalesce(F.try_variant_get(F.col("v"), "$", "array<variant>"), F.array(F.col("v")))
     return parsed.select(
         "doc_id", "feed_file", "source", "received_at", F.posexplode(elements).alias("pos0", "v")
     ).select(
