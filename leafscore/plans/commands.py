@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leafscore.functions import jsonval as J
 from leafscore.operators import classify as C
 from leafscore.operators import impact as I
 from leafscore.operators import ingest as N
@@ -159,7 +160,11 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     """
     spark = store.spark
     parsed_path = f"{workspace}/classified_lines"
-    S.classify_lines(lines).write.mode("overwrite").parquet(parsed_path)
+    classified = S.classify_lines(lines)
+    # Object records travel on as their parsed value; only lines that can go to
+    # quarantine keep their raw text, so the copy does not hold every payload twice.
+    keep_text = (F.col("kind") != "record") | ~J.is_object(F.col("v"))
+    classified.withColumn("line", F.when(keep_text, F.col("line"))).write.mode("overwrite").parquet(parsed_path)
     classified = spark.read.parquet(parsed_path)
 
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
