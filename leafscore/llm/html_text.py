@@ -11,7 +11,7 @@ There are no hand-labelled pages.  The trees learn from pages that mark their co
 (``article``, ``main``): text inside counts as content unless an element there names
 itself boilerplate.  Every training page is shown twice more: with its landmarks hidden, so
 that pages without them are judged by shape, and with one landmark around everything, so
-that menus and comments inside an article are still told from it.  At most ``TRAINING_PAGES`` pages are used, picked
+that menus and comments inside an article are still told from it, whatever tags they use.  At most ``TRAINING_PAGES`` pages are used, picked
 by a hash of their url.
 """
 
@@ -56,6 +56,7 @@ _BOILERPLATE = set(
 )
 _LANDMARKS = {"article", "main"}
 _LANDMARK_TAG = re.compile(r"</?(?:article|main)\b[^>]*>", re.IGNORECASE)
+_ITEM_TAG = re.compile(r"<(/?)li\b", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -193,7 +194,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             page = page.as_py()
             nodes, _ = parse(page)
             if wanted := _landmark_labels(nodes):
-                wide, _ = parse(f"<article>{_LANDMARK_TAG.sub('', page)}</article>")
+                wide, _ = parse(f"<article>{_ITEM_TAG.sub(r'<\1p', _LANDMARK_TAG.sub('', page))}</article>")
                 for shown, hide, label in ((nodes, False, wanted), (nodes, True, wanted), (wide, False, _landmark_labels(wide))):
                     rows += features(shown, hide)[1:].tolist()
                     labels += map(float, label[1:])
@@ -269,6 +270,8 @@ def _extractor(model: NodeModel):
         found, at = [], 0
         for nodes, blocks in parsed:
             own = margins[at : at + len(nodes)]
+            # Text outside all elements counts only where a page has no other.
+            own[0] = -1.0 if any(x.own for x in nodes[1:]) else 1.0
             at += len(nodes)
             kept = decode(nodes, own)
             found.append("\n".join(text for i, text in blocks if kept[i] and (own[i] > 0 or nodes[i].own == 0)))
