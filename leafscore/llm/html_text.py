@@ -10,8 +10,8 @@ can still drop a menu inside it.
 There are no hand-labelled pages.  The trees learn from pages that mark their content up
 (``article``, ``main``): text inside counts as content unless an element there names
 itself boilerplate.  Every training page is shown twice more: with its landmarks hidden, so
-that pages without them are judged by shape, and with one landmark around everything, so
-that menus and comments inside an article are still told from it, whatever tags they use.  At most ``TRAINING_PAGES`` pages are used, picked
+that pages without them are judged by shape, and with one landmark around everything and
+without links, so that menus and comments inside an article are told from it by name.  At most ``TRAINING_PAGES`` pages are used, picked
 by a hash of their url.
 """
 
@@ -55,7 +55,7 @@ _BOILERPLATE = set(
     "button copyright toolbar complementary contentinfo".split()
 )
 _LANDMARKS = {"article", "main"}
-_LANDMARK_TAG = re.compile(r"</?(?:article|main)\b[^>]*>", re.IGNORECASE)
+_HINT_TAG = re.compile(r"</?(?:article|main|a)\b[^>]*>", re.IGNORECASE)
 _ITEM_TAG = re.compile(r"<(/?)li\b", re.IGNORECASE)
 
 
@@ -194,7 +194,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             page = page.as_py()
             nodes, _ = parse(page)
             if wanted := _landmark_labels(nodes):
-                wide, _ = parse(f"<article>{_ITEM_TAG.sub(r'<\1p', _LANDMARK_TAG.sub('', page))}</article>")
+                wide, _ = parse(f"<article>{_ITEM_TAG.sub(r'<\1p', _HINT_TAG.sub('', page))}</article>")
                 for shown, hide, label in ((nodes, False, wanted), (nodes, True, wanted), (wide, False, _landmark_labels(wide))):
                     rows += features(shown, hide)[1:].tolist()
                     labels += map(float, label[1:])
