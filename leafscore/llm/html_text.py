@@ -11,8 +11,8 @@ There are no hand-labelled pages.  The trees learn from pages that mark their co
 (``article``, ``main``): text inside counts as content unless an element there names
 itself boilerplate.  Every training page is shown twice more: with its landmarks hidden, so
 that pages without them are judged by shape, and with one landmark around everything and
-without links, so that menus and comments inside an article are told from it by name.  At most ``TRAINING_PAGES`` pages are used, picked
-by a hash of their url.
+without links, so that menus and comments inside an article are told from it by name.  At
+most ``TRAINING_PAGES`` pages are used, picked by a hash of their url and text.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ from pyspark.sql import functions as F
 from leafscore.llm.tables import load, materialise
 
 TRAINING_PAGES = 400
-BOOSTED_TREES = 8
+BOOSTED_TREES = 12
 TREE_DEPTH = 4
+HIDDEN_WEIGHT = 0.1  # of pages shown without landmarks, which are harder to tell
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>",
@@ -47,7 +48,7 @@ _BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_CONTENT = set("article main content post entry story text body blogpost".split())
+_CONTENT = set("article main content post entry story text blogpost".split())
 _BOILERPLATE = set(
     "nav menu navigation navbar header footer aside sidebar ad ads advert advertisement banner sponsor sponsored promo "
     "cookie cookies consent notice alert form search login signup subscribe newsletter comment comments reply replies "
@@ -140,7 +141,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
 
 FEATURES = (
     "depth own_text subtree_text text_per_tag link_share subtree_link_share content_token boilerplate_token "
-    "inside_content inside_boilerplate page_has_content place_among_siblings siblings same_tag_siblings "
+    "nearest_name page_has_content place_among_siblings siblings same_tag_siblings "
     "previous_text children heading paragraph item share_of_page"
 ).split()
 
@@ -154,9 +155,9 @@ def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
         text[parent] += text[i]
         links[parent] += links[i]
         tags[parent] += tags[i]
-    content = [not hide_landmarks and not _CONTENT.isdisjoint(x.tokens - {"body"}) for x in nodes]
+    content = [not hide_landmarks and not _CONTENT.isdisjoint(x.tokens) for x in nodes]
     boilerplate = [not hide_landmarks and not _BOILERPLATE.isdisjoint(x.tokens) for x in nodes]
-    in_content, in_boilerplate = [False] * n, [False] * n
+    name = [0] * n  # what the nearest element with a telling name is: 1 content, -1 boilerplate
     any_content, page = any(content), max(1, text[0])
     rows = np.zeros((n, len(FEATURES)))
     for parent in nodes:
@@ -166,11 +167,10 @@ def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
         previous = 0
         for place, i in enumerate(parent.children):
             x, up = nodes[i], nodes[i].parent
-            in_content[i] = content[i] or in_content[up]
-            in_boilerplate[i] = boilerplate[i] or in_boilerplate[up]
+            name[i] = -1 if boilerplate[i] else 1 if content[i] else name[up]
             rows[i] = (
                 x.depth, x.own, text[i], text[i] / tags[i], x.links / max(1, x.own), links[i] / max(1, text[i]),
-                content[i], boilerplate[i], in_content[i], in_boilerplate[i], any_content,
+                content[i], boilerplate[i], name[i], any_content,
                 place / len(parent.children), len(parent.children), same[x.tag], previous, len(x.children),
                 x.tag[0] == "h" and x.tag[1:].isdigit(), x.tag == "p", x.tag == "li", text[i] / page,
             )
@@ -189,7 +189,7 @@ def _landmark_labels(nodes: list[Node]) -> list[bool] | None:
 
 def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, labels = [], []
+        rows, labels, weights = [], [], []
         for page in batch["html"]:
             page = page.as_py()
             nodes, _ = parse(page)
@@ -198,8 +198,10 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 for shown, hide, label in ((nodes, False, wanted), (nodes, True, wanted), (wide, False, _landmark_labels(wide))):
                     rows += features(shown, hide)[1:].tolist()
                     labels += map(float, label[1:])
+                    weights += [HIDDEN_WEIGHT if hide else 1.0] * (len(shown) - 1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(labels, pa.float64()), pa.array(rows, pa.list_(pa.float64()))], names=["label", "features"]
+            [pa.array(labels, pa.float64()), pa.array(weights, pa.float64()), pa.array(rows, pa.list_(pa.float64()))],
+            names=["label", "weight", "features"],
         )
 
 
@@ -241,12 +243,12 @@ def train(pages: DataFrame) -> NodeModel:
     """
     sample = pages.where("html is not null").select(F.xxhash64("url", "html").alias("pick"), "html")
     sample = sample.orderBy("pick").limit(TRAINING_PAGES).select("html").repartition(8)
-    rows = materialise(sample.mapInArrow(_training_rows, "label double, features array<double>"), "page-nodes")
+    rows = materialise(sample.mapInArrow(_training_rows, "label double, weight double, features array<double>"), "page-nodes")
     if rows.select("label").distinct().count() < 2:
-        boilerplate, links = FEATURES.index("inside_boilerplate"), FEATURES.index("subtree_link_share")
-        return NodeModel([(1.0, [([(boilerplate, 0.5, False), (links, 0.5, False)], 2.0), ([], -1.0)])])
-    gbt = GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=1)
-    fitted = gbt.fit(rows.select("label", array_to_vector("features").alias("features")))
+        name, links = FEATURES.index("nearest_name"), FEATURES.index("subtree_link_share")
+        return NodeModel([(1.0, [([(name, -0.5, True), (links, 0.5, False)], 2.0), ([], -1.0)])])
+    gbt = GBTClassifier(maxIter=BOOSTED_TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=1, weightCol="weight")
+    fitted = gbt.fit(rows.select("label", "weight", array_to_vector("features").alias("features")))
     return NodeModel([(w, _leaves(t.toDebugString)) for w, t in zip(fitted.treeWeights, fitted.trees)])
 
 
