@@ -93,16 +93,15 @@ def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
 
     ``texts`` has (text_key, text), ``found`` (text_key, base, contexts).
     """
-    beside = found.select("text_key", F.explode("contexts").alias("c"))
-    beside = beside.select("text_key", "c.value", F.xxhash64("c.around").alias("context"), F.explode(_terms(F.col("c.around"))).alias("term"))
-    pairs = (
-        beside.groupBy("term", "value", "context")
-        .agg(F.min("text_key").alias("text_key"))
-        .groupBy("term", "value")
-        .agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-    )
-    candidates = materialise(pairs.groupBy("term").agg(F.max("contexts").alias("contexts")), "candidate-terms")
+    beside = found.select("text_key", F.inline("contexts"))
+    beside = beside.select("text_key", "value", F.xxhash64("around").alias("context"), F.explode(_terms(F.col("around"))).alias("term"))
+    pairs = beside.groupBy("term", "value").agg(F.count_distinct("context").alias("contexts"))
+    # A term is used in at least the texts that show it beside any value, so one seen beside
+    # many values cannot reveal one; this spares looking for common words in all texts.
+    near = beside.groupBy("term").agg(F.count_distinct("text_key").alias("texts"))
+    best = pairs.groupBy("term").agg(F.max("contexts").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
+    candidates = best.join(near, "term").where(F.col("contexts") >= GENERALISE * F.col("texts"))
+    candidates = materialise(candidates.select("term", "contexts"), "candidate-terms")
     filter_ = KeyFilter(candidates.select(F.xxhash64("term")))
     uses = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))
     uses = filter_.possible(uses, F.xxhash64("term")).distinct()
