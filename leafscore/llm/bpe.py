@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +125,11 @@ def _replaced(batch: pa.RecordBatch, column: str, new: str, values: pa.Array) ->
     return pa.RecordBatch.from_arrays([*[batch[c] for c in rest], values], names=[*rest, new])
 
 
+def _small_arrow_batches(spark: SparkSession) -> None:
+    """Bound what a worker holds: documents and their ids are far longer than usual rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -147,26 +151,28 @@ def _cut(size: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 parts = pieces(batch["text"][i].as_py(), size)
-                row = batch["row"][i].as_py()
+                same = pa.array([i] * len(parts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * len(parts), pa.int64()), pa.array(range(len(parts)), pa.int32()), pa.array(parts)],
-                    names=["row", "part", "text"],
+                    [batch["doc"].take(same), batch["row"].take(same), pa.array(range(len(parts)), pa.int32()), pa.array(parts)],
+                    names=["doc", "row", "part", "text"],
                 )
 
     return run
 
 
 def _joiner(path: str):
-    def run(parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("part")
-        ids = codec(path).join_all([np.frombuffer(x, dtype="<u4") for x in parts["ids"]])
-        return pd.DataFrame({"row": parts["row"].iloc[:1], "ids": [ids.astype("<u4").tobytes()]})
+    def run(parts: pa.Table) -> pa.Table:
+        parts = parts.take(np.argsort(parts["part"].to_numpy()))
+        ids = codec(path).join_all([np.frombuffer(x.as_py(), dtype="<u4") for x in parts["ids"]])
+        whole = pa.array([ids.astype("<u4").tobytes()], pa.binary())
+        return pa.table({"doc": parts["doc"].slice(0, 1), "ids": whole})
 
     return run
 
 
 def encode(docs: DataFrame, path: str, text_col: str = "text", size: int = PIECE_CHARS) -> DataFrame:
     """``docs`` with the text column replaced by ``token_ids`` (binary); a null text counts as empty."""
+    _small_arrow_batches(docs.sparkSession)
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(
         F.struct(*[docs[c] for c in others], F.lit(None).alias("_")).alias("doc"),
@@ -175,15 +181,15 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", size: int = PIECE
     doc_type = rows.schema["doc"].dataType.simpleString()
     short = rows.where(F.length("text") <= size).mapInArrow(_encoder(path), f"doc {doc_type}, ids binary")
     long = rows.where(F.length("text") > size).withColumn("row", F.monotonically_increasing_id())
-    parts = long.select("row", "text").mapInArrow(_cut(size), "row long, part int, text string")
-    parts = parts.repartition("row", "part").mapInArrow(_encoder(path), "row long, part int, ids binary")
-    whole = parts.groupBy("row").applyInPandas(_joiner(path), "row long, ids binary")
-    joined = long.select("row", "doc").join(whole, "row").select("doc", "ids")
+    parts = long.mapInArrow(_cut(size), f"doc {doc_type}, row long, part int, text string").repartition("row", "part")
+    parts = parts.mapInArrow(_encoder(path), f"doc {doc_type}, row long, part int, ids binary")
+    joined = parts.groupBy("row").applyInArrow(_joiner(path), f"doc {doc_type}, ids binary")
     return short.unionByName(joined).select(*[F.col("doc")[c].alias(c) for c in others], F.col("ids").alias("token_ids"))
 
 
 def decode(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with the token ids replaced by the ``text`` they stand for."""
+    _small_arrow_batches(encoded.sparkSession)
     others = [c for c in encoded.columns if c != ids_col]
     rows = encoded.select(
         F.struct(*[encoded[c] for c in others], F.lit(None).alias("_")).alias("doc"), encoded[ids_col].alias("ids")
