@@ -30,11 +30,8 @@ def softmax_top(low: Column, medium: Column, high: Column) -> tuple[Column, Colu
     """Best label (ties to the later label) and its softmax probability."""
     top = F.greatest(low, medium, high)
     label = F.when(high == top, F.lit("high")).when(medium == top, F.lit("medium")).otherwise(F.lit("low"))
-    total = F.exp(low) + F.exp(medium) + F.exp(high)
-    stable = F.lit(1.0) / (F.exp(low - top) + F.exp(medium - top) + F.exp(high - top))
-    # exp() overflows only for logits far outside any real scorer's range.
-    prob = F.when(top < 700, F.exp(top) / total).otherwise(stable)
-    return label, prob
+    # Measured from the largest logit, exp() neither overflows nor vanishes.
+    return label, F.lit(1.0) / (F.exp(low - top) + F.exp(medium - top) + F.exp(high - top))
 
 
 def classify_ingredients(logits: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@
 Instead the rows are range-partitioned and sorted by the ordering, numbered
 inside each partition, and each partition's offset is the running total of the
 sizes of the partitions before it.  Only one row per partition ever leaves the
-executors for the offsets, so the cost stays linear and parallel.
+executors for the offsets, so the cost stays linear and parallel.  The numbered rows
+are stored before the sizes are taken: partition bounds come from sampling, and a second
+evaluation could draw them elsewhere.
 """
 
 from __future__ import annotations
@@ -12,20 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafscore.session import new_workspace
+
 
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order`` (which must be total)."""
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
-    local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id()
-    )
-    # monotonically_increasing_id is (partition << 33) + index within the partition.
-    local = local.withColumn("_idx", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = local.groupBy("_pid").agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset")
-    )
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # The id is (partition << 33) + index within the partition.
+    path = new_workspace(spark, "positions")
+    ranged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    local = spark.read.parquet(path).withColumn("_part", F.shiftright("_place", 33))
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    offsets = sizes.select("_part", (before - F.col("_first") + 1).alias("_shift"))
     # One row per partition: a broadcast of bounded size.
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_offset") + F.col("_idx") + 1)
-    return out.drop("_pid", "_local", "_idx", "_offset")
+    out = local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_place") + F.col("_shift"))
+    return out.select(*df.columns, name)

@@ -202,8 +202,8 @@ def ingest_documents(store: FootprintStore, docs: DataFrame, run_time: dt.dateti
     attempts = N.qualifying(records, ["received_at", "feed_file", "position", "doc_id"])
     winners = N.first_per_code(attempts, ["source", "record"])
     fresh = N.new_codes(winners, store.raw()).select("product_code", "source", "record")
-    staged = store.append_new("raw_products_docs", fresh, ["product_code"])
-    store.append_new("raw_products", N.as_raw_rows(staged, _ts(run_time)), ["product_code"])
+    stored = store.append_new("raw_products", N.as_raw_rows(fresh, _ts(run_time)), ["product_code"])
+    staged = stored.select("product_code", "source", F.col("raw_json").alias("record"))
     failed = store.append_new("failed_documents", S.failed_documents(docs), ["doc_id"])
     return {"inserted": staged, "failed": failed}
 
@@ -283,7 +283,9 @@ def classify(
         "method",
         now.alias("created_at"),
     )
-    stored = store.append_new("ingredient_scores", new_scores, ["inci_name"])
+    store.append_new("ingredient_scores", new_scores, ["inci_name"])
+    # From all stored scores, so that a run stopped before this point is made good.
+    stored = store.scores()
     kept = stored.filter(F.col("confidence_score") >= threshold) if use_threshold else stored
     store.append_new("ingredient_emissions", kept, ["inci_name"])
     return rate(store, run_time)
@@ -320,7 +322,8 @@ def replace_emissions(store: FootprintStore, labels: DataFrame, run_time: dt.dat
         "method",
         _ts(run_time).alias("created_at"),
     )
-    return store.overwrite("ingredient_emissions_current", rows)
+    store.overwrite("ingredient_emissions", rows)
+    return store.labels()
 
 
 # -- inspect -----------------------------------------------------------------

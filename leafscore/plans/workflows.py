@@ -18,7 +18,7 @@ from leafscore.operators.inference import zero_shot_inference as run_inference
 from leafscore.plans import commands as K
 from leafscore.plans.jobs import model
 from leafscore.session import configure, new_workspace
-from leafscore.sources.tables import load
+from leafscore.sources.tables import load, table_path
 
 PARSED_PRODUCT_COLUMNS = [
     "code", "source", "product_name", "quantity_text", "total_quantity", "unit",
@@ -115,7 +115,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "stream")
     base = load(spark, data_dir, "raw_products")
     return ingest_stream.run_to_completion(
-        spark, data_dir, base, f"{root}/store", f"{root}/checkpoint", file_pattern="feed_lines.parquet"
+        spark, table_path(data_dir, "feed_lines"), base, f"{root}/store", f"{root}/checkpoint"
     )
 
 

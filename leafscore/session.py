@@ -42,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        # Without a checkpoint folder, fall back to the warehouse folder, which a
-        # cluster also keeps on shared storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_leafscore_work"
     return root.rstrip("/")
 

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -34,7 +35,9 @@ class TableStore:
     def _scan(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
             df = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df.select(*schema.fieldNames())
 
@@ -48,8 +51,10 @@ class TableStore:
 
         ``df`` must not read the table it replaces.
         """
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        # The same layout as an append, so that later appends add to the new contents.
+        rows = df.withColumn("run", F.lit(_token()))
+        rows.write.mode("overwrite").partitionBy("run").parquet(self.path(name))
+        return self.read(name, df.schema)
 
     def append_new(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
         """Append the rows of ``df`` whose ``key`` is not stored yet; return those rows."""

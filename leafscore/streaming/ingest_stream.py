@@ -1,18 +1,14 @@
 """Restartable streaming ingest of JSON-lines export lines.
 
-Export lines are read with Structured Streaming from a folder of Parquet (or any
-file source) in file arrival order, and every micro-batch runs the ingest rule:
-the earliest qualifying record per unseen product code is appended to the raw
-store, malformed and non-object lines go to quarantine.
-
-Exactly-once without a transactional table format:
-
-* each batch writes its rows to its own ``batch_id=N`` folder with overwrite, so
-  a batch replayed after a crash rewrites the same folder instead of adding rows;
-* a batch checks codes only against the base store and batches *before* it, so
-  a replay does not mistake its own earlier output for stored codes;
-* the checkpoint records which batches committed, so a restart resumes after
-  the last committed batch.
+Export lines are read with Structured Streaming from a table's Parquet file or folder.
+Each micro-batch stores its earliest qualifying record per product code together with the
+record's place in the arrival order, and sends malformed and non-object lines to
+quarantine.  Which record a code keeps is settled when the store is read: the smallest
+place over all batches.  So neither the order of files nor the cut into batches matters,
+and no batch looks at what is stored already.
+
+Each batch writes its own ``batch_id=N`` folder with overwrite, so a batch replayed after
+a stop rewrites its folder; the checkpoint records which batches are done.
 """
 
 from __future__ import annotations
@@ -26,27 +22,18 @@ from leafscore.operators import ingest as N
 from leafscore.sources import feed as S
 from leafscore.sources.tables import FEED_LINES, spread
 
-STREAM_ROWS = "product_code string, source string, line_id bigint, record string, ingested_at timestamp_ntz"
 
-
-def _batches(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def _batches(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def stored_codes(spark: SparkSession, base_raw: DataFrame, store_root: str, before_batch: int) -> DataFrame:
-    """Codes held by the base store or by committed batches before ``before_batch``."""
-    codes = base_raw.filter(F.col("product_code").isNotNull()).select("product_code")
-    own = _batches(spark, f"{store_root}/raw_stream", STREAM_ROWS + ", batch_id bigint")
-    if own is not None:
-        codes = codes.unionByName(own.filter(F.col("batch_id") < before_batch).select("product_code"))
-    return codes
-
-
-def ingest_batch(spark: SparkSession, base_raw: DataFrame, store_root: str, lines: DataFrame, batch_id: int) -> None:
-    """Run the ingest rule on one micro-batch of lines and write its two outputs."""
+def ingest_batch(store_root: str, lines: DataFrame, batch_id: int) -> None:
+    """Write the earliest record per code of one micro-batch, and its rejected lines."""
     # A micro-batch of one large file arrives as one split; spread it before the
     # JSON parse.  Both outputs read the parsed lines, so they are kept for the
     # batch and each line is parsed once (a lost cached block is recomputed from
@@ -54,10 +41,7 @@ def ingest_batch(spark: SparkSession, base_raw: DataFrame, store_root: str, line
     classified = S.classify_lines(spread(lines)).persist()
     try:
         winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
-        fresh = winners.join(stored_codes(spark, base_raw, store_root, batch_id), "product_code", "left_anti").select(
-            "product_code", "source", "line_id", "record", F.localtimestamp().cast("timestamp_ntz").alias("ingested_at")
-        )
-        fresh.write.mode("overwrite").parquet(f"{store_root}/raw_stream/batch_id={batch_id}")
+        winners.select("product_code", "arrival", "source", "line_id", "record").write.mode("overwrite").parquet(f"{store_root}/raw_stream/batch_id={batch_id}")
         S.rejected_lines(classified).write.mode("overwrite").parquet(f"{store_root}/quarantine/batch_id={batch_id}")
     finally:
         classified.unpersist()
@@ -66,7 +50,6 @@ def ingest_batch(spark: SparkSession, base_raw: DataFrame, store_root: str, line
 def start(
     spark: SparkSession,
     lines_path: str,
-    base_raw: DataFrame,
     store_root: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
@@ -80,28 +63,31 @@ def start(
     reader = spark.readStream.schema(FEED_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(lines_path)
+    # Given as a pattern, the path may name a single file as well as a folder.
+    stream = reader.parquet(f"{lines_path[:-1]}[{lines_path[-1]}]")
     writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(spark, base_raw, store_root, df, batch_id)
+        lambda df, batch_id: ingest_batch(store_root, df, batch_id)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def store_contents(spark: SparkSession, base_raw: DataFrame, store_root: str) -> DataFrame:
-    """The whole store: base rows plus every committed streamed row."""
+    """The whole store: base rows plus, for each code they lack, its earliest streamed record."""
     base = base_raw.select("product_code", "source", F.col("raw_json").alias("record"))
-    own = _batches(spark, f"{store_root}/raw_stream", STREAM_ROWS + ", batch_id bigint")
+    own = _batches(spark, f"{store_root}/raw_stream")
     if own is None:
         return base
-    return base.unionByName(own.select("product_code", "source", "record"))
+    first = own.groupBy("product_code").agg(F.min_by(F.struct("source", "record"), "arrival").alias("r"))
+    fresh = first.join(base.where("product_code is not null"), "product_code", "left_anti")
+    return base.unionByName(fresh.select("product_code", "r.source", "r.record"))
 
 
 def run_to_completion(
     spark: SparkSession, lines_path: str, base_raw: DataFrame, store_root: str, checkpoint: str, **options
 ) -> DataFrame:
     """Process every available line, then return the whole store."""
-    query = start(spark, lines_path, base_raw, store_root, checkpoint, **options)
+    query = start(spark, lines_path, store_root, checkpoint, **options)
     query.awaitTermination()
     return store_contents(spark, base_raw, store_root)
 

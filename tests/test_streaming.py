@@ -57,6 +57,31 @@ def test_stream_restart_and_replay(spark):
 
     # A batch replayed after a crash rewrites its own folder and adds nothing.
     lines = spark.read.parquet(f"{landing}/f2.parquet")
-    ingest_stream.ingest_batch(spark, base, store, lines, 1)
+    ingest_stream.ingest_batch(store, lines, 1)
     assert _codes(ingest_stream.store_contents(spark, base, store)) == ["A", "B", "C"]
     assert ingest_stream.store_contents(spark, base, store).groupBy("product_code").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_late_file_with_the_earlier_record_wins(spark):
+    # Made-up lines: the file read second holds the record that was received first.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, base = f"{root}/landing", spark.createDataFrame([], RAW_PRODUCTS)
+    _write_file(landing, "a", ['{"code":"B","v":"late"}'], 50)
+    ingest_stream.run_to_completion(spark, landing, base, f"{root}/store", f"{root}/ckpt")
+    _write_file(landing, "b", ['{"code":"B","v":"early"}'], 10)
+    found = ingest_stream.run_to_completion(spark, landing, base, f"{root}/store", f"{root}/ckpt").collect()
+    assert [(r.product_code, "early" in r.record) for r in found] == [("B", True)]
+
+
+def test_single_file_and_folder_give_the_same(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    base = spark.createDataFrame([], RAW_PRODUCTS)
+    for name, start in (("x", 10), ("y", 20)):
+        _write_file(f"{root}/lines.parquet", name, [f'{{"code":"{name}"}}', '{"code":"same"}'], start)
+    spark.read.parquet(f"{root}/lines.parquet").coalesce(1).write.parquet(f"{root}/one")
+    (part,) = [f for f in os.listdir(f"{root}/one") if f.endswith(".parquet")]
+    results = [
+        ingest_stream.run_to_completion(spark, path, base, f"{root}/store{i}", f"{root}/ckpt{i}")
+        for i, path in enumerate((f"{root}/lines.parquet", f"{root}/one/{part}"))
+    ]
+    assert _codes(results[0]) == _codes(results[1]) == ["same", "x", "y"]
