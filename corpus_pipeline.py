@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids, and the text that these decode to."""
-    return bpe.tokenised_corpus(docs, bpe.default_tokenizer())
+    return bpe.encode(docs, bpe.default_tokenizer(), decoded=True)
 
 
 STAGES = [

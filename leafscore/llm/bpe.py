@@ -23,12 +23,11 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leafscore.llm.tables import load
+from leafscore.llm.tables import bound_arrow_batches, load
 
 PIECE_CHARS = 32_768
 WINDOW_TOKENS = 32  # tokens on each side of a join that the first window covers
 AGREEING_TOKENS = 8  # tokens that must come out the same at each end of a window
-ROWS_AT_ONCE = 512
 
 # How byte-level vocabularies split text into words before merging.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -120,28 +119,22 @@ def encode_text(text: str, path: str, size: int = PIECE_CHARS) -> np.ndarray:
     return own.join_all([own.encode(piece) for piece in pieces(text, size)])
 
 
-def _replaced(batch: pa.RecordBatch, column: str, new: str, values: pa.Array) -> pa.RecordBatch:
-    rest = [c for c in batch.schema.names if c != column]
-    return pa.RecordBatch.from_arrays([*[batch[c] for c in rest], values], names=[*rest, new])
+def _replaced(batch: pa.RecordBatch, column: str, new: dict[str, pa.Array]) -> pa.RecordBatch:
+    rest = {c: batch[c] for c in batch.schema.names if c != column}
+    return pa.RecordBatch.from_pydict(rest | new)
 
 
-def _small_arrow_batches(spark: SparkSession) -> None:
-    """Bound what a worker holds: documents and their ids are far longer than usual rows."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+def _encoded(own: Codec, sequences: list[np.ndarray], decoded: bool) -> dict[str, pa.Array]:
+    """The columns that token sequences give: ``ids``, and on request the ``text`` they decode to."""
+    columns = {"ids": pa.array([ids.astype("<u4").tobytes() for ids in sequences], pa.binary())}
+    return columns | ({"text": pa.array([own.decode(ids) for ids in sequences], pa.string())} if decoded else {})
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(start, ROWS_AT_ONCE)
-
-
-def _encoder(path: str):
+def _encoder(path: str, decoded: bool = False):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for batch in _small_batches(batches):
-            ids = [own.encode(t.as_py()).astype("<u4").tobytes() for t in batch["text"]]
-            yield _replaced(batch, "text", "ids", pa.array(ids, pa.binary()))
+        for batch in batches:
+            yield _replaced(batch, "text", _encoded(own, [own.encode(t.as_py()) for t in batch["text"]], decoded))
 
     return run
 
@@ -160,36 +153,47 @@ def _cut(size: int):
     return run
 
 
-def _joiner(path: str):
+def _joiner(path: str, decoded: bool):
     def run(parts: pa.Table) -> pa.Table:
         parts = parts.take(np.argsort(parts["part"].to_numpy()))
-        ids = codec(path).join_all([np.frombuffer(x.as_py(), dtype="<u4") for x in parts["ids"]])
-        whole = pa.array([ids.astype("<u4").tobytes()], pa.binary())
-        return pa.table({"doc": parts["doc"].slice(0, 1), "ids": whole})
+        own = codec(path)
+        ids = own.join_all([np.frombuffer(x.as_py(), dtype="<u4") for x in parts["ids"]])
+        return pa.table({"doc": parts["doc"].slice(0, 1)} | _encoded(own, [ids], decoded))
 
     return run
 
 
-def encode(docs: DataFrame, path: str, text_col: str = "text", size: int = PIECE_CHARS) -> DataFrame:
-    """``docs`` with the text column replaced by ``token_ids`` (binary); a null text counts as empty."""
-    _small_arrow_batches(docs.sparkSession)
+def encode(
+    docs: DataFrame, path: str, text_col: str = "text", size: int = PIECE_CHARS, decoded: bool = False
+) -> DataFrame:
+    """``docs`` with the text column replaced by ``token_ids`` (binary); a null text counts as empty.
+
+    With ``decoded`` the text column stays and holds what the ids decode to, worked out
+    where the ids are, so that documents and ids cross to Python once.
+    """
+    bound_arrow_batches(docs.sparkSession)
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(
         F.struct(*[docs[c] for c in others], F.lit(None).alias("_")).alias("doc"),
         F.coalesce(docs[text_col], F.lit("")).alias("text"),
     )
     doc_type = rows.schema["doc"].dataType.simpleString()
-    short = rows.where(F.length("text") <= size).mapInArrow(_encoder(path), f"doc {doc_type}, ids binary")
+    result = f"doc {doc_type}, ids binary" + ", text string" * decoded
+    short = rows.where(F.length("text") <= size).mapInArrow(_encoder(path, decoded), result)
     long = rows.where(F.length("text") > size).withColumn("row", F.monotonically_increasing_id())
     parts = long.mapInArrow(_cut(size), f"doc {doc_type}, row long, part int, text string").repartition("row", "part")
     parts = parts.mapInArrow(_encoder(path), f"doc {doc_type}, row long, part int, ids binary")
-    joined = parts.groupBy("row").applyInArrow(_joiner(path), f"doc {doc_type}, ids binary")
-    return short.unionByName(joined).select(*[F.col("doc")[c].alias(c) for c in others], F.col("ids").alias("token_ids"))
+    joined = parts.groupBy("row").applyInArrow(_joiner(path, decoded), result)
+    return short.unionByName(joined).select(
+        *[F.col("doc")[c].alias(c) for c in others],
+        F.col("ids").alias("token_ids"),
+        *[F.col("text").alias(text_col)] * decoded,
+    )
 
 
 def decode(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFrame:
     """``encoded`` with the token ids replaced by the ``text`` they stand for."""
-    _small_arrow_batches(encoded.sparkSession)
+    bound_arrow_batches(encoded.sparkSession)
     others = [c for c in encoded.columns if c != ids_col]
     rows = encoded.select(
         F.struct(*[encoded[c] for c in others], F.lit(None).alias("_")).alias("doc"), encoded[ids_col].alias("ids")
@@ -197,9 +201,9 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(path)
-        for batch in _small_batches(batches):
+        for batch in batches:
             texts = [own.decode(np.frombuffer(x.as_py() or b"", dtype="<u4")) for x in batch["ids"]]
-            yield _replaced(batch, "ids", "text", pa.array(texts, pa.string()))
+            yield _replaced(batch, "ids", {"text": pa.array(texts, pa.string())})
 
     doc_type = rows.schema["doc"].dataType.simpleString()
     texts = rows.mapInArrow(run, f"doc {doc_type}, text string")
@@ -208,17 +212,10 @@ def decode(encoded: DataFrame, path: str, ids_col: str = "token_ids") -> DataFra
 
 def encode_and_decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, and digests of its token ids and of the text they decode to."""
-    path = default_tokenizer()
-    encoded = encode(load(spark, data_dir, "documents").select("doc_id", "text"), path)
-    encoded = encoded.select(
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, default_tokenizer(), decoded=True).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    return decode(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
-
-
-def tokenised_corpus(docs: DataFrame, path: str) -> DataFrame:
-    """``docs`` with their token ids, and the text as the ids give it back."""
-    return decode(encode(docs, path).withColumn("ids", F.col("token_ids")), path).withColumnRenamed("ids", "token_ids")

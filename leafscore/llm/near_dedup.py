@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from leafscore.llm.bk_trees import Forest, joined
 from leafscore.llm.components import connected_components
-from leafscore.llm.tables import KeyFilter, load, materialise
+from leafscore.llm.tables import KeyFilter, bound_arrow_batches, load, materialise
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+SHINGLES_AT_ONCE = 65_536
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -46,15 +47,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     starts = np.concatenate(([0], ends[:-1]))
     size = min(shingle_words, len(words))
-    hashes = [
-        xxhash.xxh64_intdigest(joined_words[a:b], SEED)
-        for a, b in zip(starts[: len(words) - size + 1].tolist(), (ends[size - 1 :] - 1).tolist())
-    ]
+    starts, ends = starts[: len(words) - size + 1], ends[size - 1 :] - 1
     ones = np.zeros(64, dtype=np.int64)
-    for i in range(0, len(hashes), 65536):
-        part = np.array(hashes[i : i + 65536], dtype="<u8")
-        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
+    for i in range(0, len(starts), SHINGLES_AT_ONCE):
+        spans = zip(starts[i : i + SHINGLES_AT_ONCE].tolist(), ends[i : i + SHINGLES_AT_ONCE].tolist())
+        hashes = np.array([xxhash.xxh64_intdigest(joined_words[a:b], SEED) for a, b in spans], dtype="<u8")
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        ones += bits.sum(axis=0, dtype=np.int64)
+    return int(np.packbits(ones * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
 def _fingerprints(shingle_words: int):
@@ -101,6 +101,7 @@ def fingerprint_table(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id, text_key, print) of every row, stored; ``text_key`` is a digest of the text."""
+    bound_arrow_batches(docs.sparkSession)
     rows = docs.select(
         docs[id_col].alias("id"), docs[text_col].alias("text"), F.sha2(F.coalesce(docs[text_col], F.lit("")), 256).alias("text_key")
     )

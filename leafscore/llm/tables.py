@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from leafscore.session import new_workspace
 
+ROWS_AT_ONCE = 512
+BYTES_AT_ONCE = 8 << 20
 _BITS_PER_ROW = 32768  # what one bitmap of bitmap_construct_agg holds
 
 
@@ -27,6 +29,12 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker holds at a time: documents are far longer than usual rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
+
+
 def bit_is_set(bitmap: Column, position: Column) -> Column:
     """Whether bit ``position`` of a binary column is set; bit 0 is the lowest of byte 0."""
     byte = F.conv(F.hex(F.substring(bitmap, (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10)

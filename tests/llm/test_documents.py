@@ -115,8 +115,10 @@ def test_joined_pieces_encode_like_the_whole_text():
 def test_encoding_and_counts(docs, spark, scratch):
     path = bpe.default_tokenizer()
     whole = Tokenizer.from_file(path)
-    back = bpe.decode(bpe.encode(docs, path, size=100), path)
-    assert _key(_rows(back.select("doc_id", "text"))) == _key([(i, t or "") for i, t in _rows(docs.select("doc_id", "text"))])
+    texts = _key([(i, t or "") for i, t in _rows(docs.select("doc_id", "text"))])
+    both = bpe.encode(docs, path, size=100, decoded=True)
+    for back in (both, bpe.decode(both.drop("text"), path)):
+        assert _key(_rows(back.select("doc_id", "text"))) == texts
     expected = [(i, len((t or "").encode()), len(whole.encode(t or "").ids)) for i, t in _rows(docs.select("doc_id", "text"))]
     cache = token_counts.CountCache(spark, f"{scratch}/cache")
     for _ in range(2):  # the second time every count comes from the cache
