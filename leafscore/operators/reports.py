@@ -111,11 +111,9 @@ def attribute_dimensions(products: DataFrame) -> DataFrame:
     return brand.unionByName(cat)
 
 
-def dimension_tables(bridge: DataFrame) -> DataFrame:
-    """Distinct (attribute, value) pairs with a stable id derived from them."""
-    return bridge.select("attribute", "value").distinct().withColumn(
-        "dim_id", F.xxhash64(F.lit("dim"), "attribute", "value")
-    )
+def with_dimension_id(bridge: DataFrame) -> DataFrame:
+    """Bridge rows with ``dim_id``, an id that depends on attribute and value alone."""
+    return bridge.withColumn("dim_id", F.xxhash64(F.lit("dim"), "attribute", "value"))
 
 
 def executive_kpis(products: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -150,6 +150,23 @@ def _ts(run_time: dt.datetime):
 # -- ingest ----------------------------------------------------------------
 
 
+def parse_lines(spark: SparkSession, lines: DataFrame, workspace: str) -> DataFrame:
+    """Classify feed lines once and keep the result in the workspace."""
+    path = f"{workspace}/classified_lines"
+    classified = S.classify_lines(lines)
+    # Object records travel on as their parsed value; only lines that can go to
+    # quarantine keep their raw text, so the copy does not hold every payload twice.
+    keep_text = (F.col("kind") != "record") | ~J.is_object(F.col("v"))
+    classified.withColumn("line", F.when(keep_text, F.col("line"))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def report_lines(store: FootprintStore, classified: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Quarantine rejected lines with their reason; store and return the per-file load report."""
+    store.append_new("quarantine", S.rejected_lines(classified), ["line_id"])
+    return store.overwrite(f"load_reports/{run_time:%Y%m%dT%H%M%S}", S.load_report(classified))
+
+
 def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_time: dt.datetime) -> dict[str, DataFrame]:
     """Ingest JSON-lines export lines into the store.
 
@@ -158,15 +175,7 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     quarantines malformed and non-object lines, writes the per-file load report
     and returns the per-file summary (records, errors, attempted, inserted).
     """
-    spark = store.spark
-    parsed_path = f"{workspace}/classified_lines"
-    classified = S.classify_lines(lines)
-    # Object records travel on as their parsed value; only lines that can go to
-    # quarantine keep their raw text, so the copy does not hold every payload twice.
-    keep_text = (F.col("kind") != "record") | ~J.is_object(F.col("v"))
-    classified.withColumn("line", F.when(keep_text, F.col("line"))).write.mode("overwrite").parquet(parsed_path)
-    classified = spark.read.parquet(parsed_path)
-
+    classified = parse_lines(store.spark, lines, workspace)
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
     fresh = N.new_codes(winners, store.raw())
     # Raw rows keep the line they came from, so each run can report per file.
@@ -182,9 +191,7 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
         )
     )
     staged = store.append_new("raw_products", rows, ["product_code"])
-    store.append_new("quarantine", S.rejected_lines(classified), ["line_id"])
-    report = S.load_report(classified)
-    store.overwrite(f"load_reports/{run_time:%Y%m%dT%H%M%S}", report)
+    report_lines(store, classified, run_time)
     inserted = staged.groupBy("feed_file").agg(F.count("*").alias("inserted"))
     summary = N.attempt_counts(classified).join(inserted, "feed_file", "left").select(
         "feed_file",
@@ -211,15 +218,16 @@ def ingest_documents(store: FootprintStore, docs: DataFrame, run_time: dt.dateti
 # -- parse -------------------------------------------------------------------
 
 
-def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: DataFrame | None = None) -> DataFrame:
-    """Parse stored raw rows into products, registry and links; return flagged products.
+def store_ingredients(store: FootprintStore, model: FootprintModel) -> DataFrame:
+    """Append the names that are not registered yet; return those rows."""
+    registry = model.registry.select(
+        G.ingredient_id(F.col("inci_name")).alias("id"), "inci_name", "mention_count", model.now.alias("created_at")
+    )
+    return store.append_new("ingredients", registry, ["inci_name"])
 
-    Links are written before products, and the flag is derived from the links on
-    read, so a stop part-way through leaves nothing inconsistent: the rerun adds
-    the missing rows.
-    """
-    model = FootprintModel(store.spark, raw if raw is not None else store.raw(), workspace=workspace, run_time=run_time)
-    now = _ts(run_time)
+
+def store_links(store: FootprintStore, model: FootprintModel) -> DataFrame:
+    """Append the product-ingredient pairs that are not linked yet; return those rows."""
     links = model.links.select(
         G.product_id(F.col("code")).alias("product_id"),
         G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
@@ -228,6 +236,11 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
         "percentage_estimated",
         F.col("rank").cast("int").alias("rank"),
     )
+    return store.append_new("product_ingredients", links, ["code", "inci_name"])
+
+
+def store_products(store: FootprintStore, model: FootprintModel) -> DataFrame:
+    """Append the products that are not stored yet; return those rows."""
     products = model.products.select(
         G.product_id(F.col("code")).alias("id"),
         F.col("raw_id").alias("raw_product_id"),
@@ -240,14 +253,31 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
         "brands",
         "categories",
         "countries",
-        now.alias("created_at"),
-    )
-    registry = model.registry.select(
-        G.ingredient_id(F.col("inci_name")).alias("id"), "inci_name", "mention_count", now.alias("created_at")
+        model.now.alias("created_at"),
     )
-    store.append_new("ingredients", registry, ["inci_name"])
-    store.append_new("product_ingredients", links, ["code", "inci_name"])
-    store.append_new("products", products, ["source", "code"])
+    return store.append_new("products", products, ["source", "code"])
+
+
+def store_dimensions(store: FootprintStore, products: DataFrame) -> DataFrame:
+    """Replace the brand and category dimensions and their bridge to products; return the bridge."""
+    bridge = store.overwrite("product_attributes", R.with_dimension_id(R.attribute_dimensions(products)))
+    for attribute in ("brand", "category"):
+        values = bridge.filter(F.col("attribute") == attribute).select("dim_id", "value").distinct()
+        store.overwrite(f"{attribute}_dimension", values)
+    return bridge
+
+
+def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: DataFrame | None = None) -> DataFrame:
+    """Parse stored raw rows into products, registry and links; return flagged products.
+
+    Links are written before products, and the flag is derived from the links on
+    read, so a stop part-way through leaves nothing inconsistent: the rerun adds
+    the missing rows.
+    """
+    model = FootprintModel(store.spark, raw if raw is not None else store.raw(), workspace=workspace, run_time=run_time)
+    store_ingredients(store, model)
+    store_links(store, model)
+    store_products(store, model)
     return store.flagged_products()
 
 

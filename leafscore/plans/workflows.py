@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from leafscore.operators import impact as I
 from leafscore.operators.inference import zero_shot_inference as run_inference
+from leafscore.operators.products import build_products as build_product_table
+from leafscore.operators.quality import field_completeness as count_fields
 from leafscore.plans import commands as K
 from leafscore.plans.jobs import model
 from leafscore.session import configure, new_workspace
+from leafscore.sources.csv_files import FIELD_COUNTS_CSV, read_csv, write_csv
 from leafscore.sources.tables import load, table_path
 
 PARSED_PRODUCT_COLUMNS = [
@@ -49,6 +52,57 @@ def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["inserted"].select("product_code", "source", "record")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine rejected export lines; per-file counts and first error lines."""
+    store, work = _store(spark, data_dir, "load-report")
+    return K.report_lines(store, K.parse_lines(spark, load(spark, data_dir, "feed_lines"), work), _now())
+
+
+def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every export line; the rows added to the raw store."""
+    store, work = _store(spark, data_dir, "ingest-raw")
+    added = K.ingest_lines(store, load(spark, data_dir, "feed_lines"), work, _now())["inserted"]
+    return added.select("product_code", "source", "line_id", F.col("raw_json").alias("record"))
+
+
+def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen products to the product table; the rows added."""
+    store, _ = _store(spark, data_dir, "products")
+    return K.store_products(store, model(spark, data_dir, shared=False)).select(*PARSED_PRODUCT_COLUMNS[:-1])
+
+
+def build_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen names to the ingredient registry; the rows added."""
+    store, _ = _store(spark, data_dir, "registry")
+    return K.store_ingredients(store, model(spark, data_dir, shared=False)).select("inci_name", "mention_count")
+
+
+def build_product_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append unseen product-ingredient pairs to the links; the rows added."""
+    store, _ = _store(spark, data_dir, "links")
+    added = K.store_links(store, model(spark, data_dir, shared=False))
+    return added.select("code", "inci_name", "percentage_estimated", "rank")
+
+
+def attribute_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the brand and category dimensions and their bridge; the bridge rows."""
+    store, _ = _store(spark, data_dir, "dimensions")
+    return K.store_dimensions(store, build_product_table(store.raw())).select("attribute", "value", "code")
+
+
+def product_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate every product and replace the ratings table; the table afterwards."""
+    store, _ = _store(spark, data_dir, "ratings")
+    return store.overwrite("co2_metrics", model(spark, data_dir).ratings).select(*I.RATING_COLUMNS)
+
+
+def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the field-count CSV file; its one row read back."""
+    path = f"{new_workspace(spark, 'field-counts')}/data_field_counts"
+    write_csv(count_fields(model(spark, data_dir, shared=False).products), path)
+    return read_csv(spark, path, FIELD_COUNTS_CSV)
+
+
 def parse_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw store into products, registry and links; products with their flag."""
     store, work = _store(spark, data_dir, "parse")
