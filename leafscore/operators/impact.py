@@ -20,7 +20,9 @@ a window, so no product's links are ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RATING_METHOD = "weighted_ingredient_aggregation"
@@ -65,20 +67,20 @@ def scored_links(links: DataFrame, products: DataFrame, labels: DataFrame) -> Da
     )
 
 
-def _weighted(per_product: DataFrame) -> DataFrame:
+def weighted_score(per_product: DataFrame) -> DataFrame:
     """Score = vw / w, NULL for zero weight; kept inside [1, 3] against rounding."""
     score = F.try_divide(F.col("vw"), F.col("w"))
     score = F.when(F.col("w") != 0, F.least(F.greatest(score, F.lit(1.0)), F.lit(3.0)))
     return per_product.withColumn("avg_score", score).withColumn("estimated_impact", band(F.col("avg_score")))
 
 
-def product_impact(scored: DataFrame) -> DataFrame:
-    """``unit`` policy: a missing percentage weighs 1."""
+def product_impact(scored: DataFrame, by: Sequence[str] = ("code",)) -> DataFrame:
+    """``unit`` policy: a missing percentage weighs 1.  One rating per value of ``by``."""
     w = F.coalesce(F.col("percentage_estimated"), F.lit(1.0))
-    per = scored.groupBy("code").agg(
+    per = scored.groupBy(*by).agg(
         F.sum(F.col("impact_value") * w).alias("vw"), F.sum(w).alias("w")
     )
-    return _weighted(per).select("code", "avg_score", "estimated_impact", F.lit(RATING_METHOD).alias("method"))
+    return weighted_score(per).select(*by, "avg_score", "estimated_impact", F.lit(RATING_METHOD).alias("method"))
 
 
 def product_impact_equal_share(scored: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def product_impact_equal_share(scored: DataFrame) -> DataFrame:
     )
     vw = F.coalesce(F.col("vp"), F.lit(0.0)) + F.coalesce(F.col("vm"), F.lit(0)) / F.col("n")
     w = F.coalesce(F.col("p"), F.lit(0.0)) + F.col("m") / F.col("n")
-    return _weighted(per.withColumn("vw", vw).withColumn("w", w)).select(
+    return weighted_score(per.withColumn("vw", vw).withColumn("w", w)).select(
         "code", "avg_score", "estimated_impact", F.lit(RATING_METHOD).alias("method")
     )
 
@@ -118,7 +120,7 @@ def product_impact_neutral(links: DataFrame, labels: DataFrame) -> DataFrame:
     )
     vw = F.coalesce(F.col("vp"), F.lit(0.0)) + F.coalesce(F.col("vm"), F.lit(0.0)) / F.col("n")
     w = F.coalesce(F.col("p"), F.lit(0.0)) + F.col("m") / F.col("n")
-    rated = _weighted(per.withColumn("vw", vw).withColumn("w", w))
+    rated = weighted_score(per.withColumn("vw", vw).withColumn("w", w))
     label = F.when(F.col("labelled") == 0, F.lit("unclassified")).otherwise(F.col("estimated_impact"))
     return rated.select("code", "avg_score", label.alias("estimated_impact"))
 
@@ -170,3 +172,60 @@ def reformulation_candidates(scored: DataFrame, ratings: DataFrame) -> DataFrame
         .join(ratings.select("code", "estimated_impact", "avg_score"), "code")
         .select("code", "estimated_impact", "avg_score", "high_links", "scored_links", share.alias("high_weight_share"))
     )
+
+
+def rating_certainty(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """How far each product's rating can still move once its unlabelled ingredients are labelled.
+
+    The lowest score counts every unlabelled ingredient as low, the highest as high.
+    """
+    joined = links.join(labels.select("inci_name", "estimated_impact"), "inci_name", "left")
+    w = F.coalesce("percentage_estimated", F.lit(1.0))
+    value = impact_value(F.col("estimated_impact"))
+    per = joined.groupBy("code").agg(
+        F.sum(w).alias("all"),
+        F.sum(F.when(value.isNotNull(), w).otherwise(0.0)).alias("labelled"),
+        F.sum(value * w).alias("now"),
+        F.sum(F.coalesce(value, F.lit(1)) * w).alias("low"),
+        F.sum(F.coalesce(value, F.lit(3)) * w).alias("high"),
+    )
+
+    def score(total: str, weight: str) -> Column:
+        inside = F.least(F.greatest(F.try_divide(F.col(total), F.col(weight)), F.lit(1.0)), F.lit(3.0))
+        return F.when((F.col(weight) != 0) & F.col(total).isNotNull(), inside)
+
+    lowest, highest = score("low", "all"), score("high", "all")
+    return per.select(
+        "code",
+        band(score("now", "labelled")).alias("estimated_impact"),
+        F.try_divide("labelled", "all").alias("labelled_share"),
+        lowest.alias("lowest_score"),
+        highest.alias("highest_score"),
+        band(lowest).alias("lowest_impact"),
+        band(highest).alias("highest_impact"),
+        F.coalesce(band(lowest) == band(highest), F.lit(False)).alias("settled"),
+    )
+
+
+def reformulation_impact(scored: DataFrame) -> DataFrame:
+    """Per high-impact ingredient: how its products' ratings improve if it alone were low-impact."""
+    w = F.coalesce("percentage_estimated", F.lit(1.0))
+    product = Window.partitionBy("code")  # as long as one ingredient list
+    sums = scored.withColumns(
+        {
+            "own": w,
+            "vw": F.sum(F.col("impact_value") * w).over(product),
+            "w": F.sum(w).over(product),
+        }
+    )
+    links = weighted_score(sums.where(F.col("estimated_impact") == "high").drop("estimated_impact"))
+    drop = F.try_divide(2 * F.col("own"), F.col("w"))
+    new = F.greatest(F.col("avg_score") - drop, F.lit(1.0))
+    links = links.withColumn("new_score", F.when(F.col("avg_score").isNotNull(), new))
+    now, then = F.col("estimated_impact"), band(F.col("new_score"))
+    return links.groupBy("inci_name").agg(
+        F.count("*").alias("product_count"),
+        F.count_if(impact_value(then) < impact_value(now)).alias("improved_count"),
+        F.count_if((now == "high") & (then != "high")).alias("leaves_high_count"),
+        F.avg(F.col("avg_score") - F.col("new_score")).alias("mean_drop"),
+    )

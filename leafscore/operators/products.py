@@ -6,7 +6,7 @@ build is one scan with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafscore.functions import jsonval as J
@@ -35,6 +35,11 @@ def parsed_raw(raw: DataFrame) -> DataFrame:
     return J.with_value(raw.filter(F.col("product_code").isNotNull()), "v", F.try_parse_json("raw_json"))
 
 
+def product_name(v: Column) -> Column:
+    """A record's trimmed product name; NULL when it has none that can be used."""
+    return blank_to_null(J.as_text(J.field(v, "product_name")))
+
+
 def extract_fields(raw: DataFrame) -> DataFrame:
     """Named products with their raw fields; keeps ``v`` and the raw row id.
 
@@ -48,7 +53,7 @@ def extract_fields(raw: DataFrame) -> DataFrame:
             F.col("id").alias("raw_id"),
             F.col("product_code").alias("code"),
             "source",
-            blank_to_null(J.as_text(J.field(v, "product_name"))).alias("product_name"),
+            product_name(v).alias("product_name"),
             blank_to_null(J.as_text(J.field(v, "quantity"))).alias("quantity_text"),
             J.nonempty_text(J.field(v, "brands")).alias("raw_brands"),
             J.nonempty_text(J.field(v, "categories")).alias("raw_categories"),

@@ -11,7 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafscore.functions import jsonval as J
 from leafscore.functions.text import normalize_key
+from leafscore.operators.ingredients import with_mentions
+from leafscore.operators.products import product_name
+from leafscore.sources.feed import classify_lines
 
 
 def profile_raw(raw: DataFrame) -> DataFrame:
@@ -131,6 +135,26 @@ def check_ingredient_coverage(products: DataFrame, min_share: float = 0.8) -> Da
     )
 
 
+def source_quality_trend(lines: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """Malformed lines and ingredient coverage of each source's deliveries per month.
+
+    Coverage is the share of named product records that list an ingredient; a month
+    passes when it reaches ``min_share``.  Every delivered copy of a record counts.
+    """
+    v = F.col("v")
+    rows = with_mentions(classify_lines(lines).where(F.col("kind") != "blank"))
+    record = J.is_object(v) & J.code_text(J.field(v, "code")).isNotNull()
+    named = record & product_name(v).isNotNull()
+    months = rows.groupBy("source", F.trunc("received_at", "month").alias("month")).agg(
+        F.count_if(F.col("kind") == "error").alias("errors"),
+        F.count_if(record).alias("records"),
+        F.count_if(named).alias("named"),
+        F.count_if(named & (F.size("mentions") > 0)).alias("with_ingredients"),
+    )
+    coverage = F.try_divide("with_ingredients", "named")
+    return months.withColumn("coverage", coverage).withColumn("passed", F.col("coverage") >= min_share)
+
+
 def variant_spellings(registry: DataFrame) -> DataFrame:
     """Registry names that coincide once lower-cased and stripped to letters and digits.
 

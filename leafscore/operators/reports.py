@@ -111,6 +111,28 @@ def attribute_dimensions(products: DataFrame) -> DataFrame:
     return brand.unionByName(cat)
 
 
+def brand_category_impact(products: DataFrame) -> DataFrame:
+    """Ratings per pair of brand and category over the rows of ``fact_products`` with ingredients.
+
+    A product counts once in every pair of its brands and categories.
+    """
+    pairs = (
+        products.where("has_ingredients")
+        .withColumn("brand", F.explode(F.array_distinct(split_values(F.col("brands")))))
+        .withColumn("category", F.explode(F.array_distinct(split_values(F.col("categories")))))
+    )
+
+    def percent(label: str) -> Column:
+        share = 100 * F.count_if(F.col("estimated_impact") == label) / F.count("*")
+        return share.alias(f"pct_{label}")
+
+    return pairs.groupBy("brand", "category").agg(
+        F.count("*").alias("product_count"),
+        F.avg("avg_score").alias("mean_score"),
+        *map(percent, ("high", "medium", "low")),
+    )
+
+
 def with_dimension_id(bridge: DataFrame) -> DataFrame:
     """Bridge rows with ``dim_id``, an id that depends on attribute and value alone."""
     return bridge.withColumn("dim_id", F.xxhash64(F.lit("dim"), "attribute", "value"))

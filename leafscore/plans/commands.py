@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 
 from leafscore.functions import jsonval as J
 from leafscore.operators import classify as C
+from leafscore.operators import history as H
 from leafscore.operators import impact as I
 from leafscore.operators import ingest as N
 from leafscore.operators import ingredients as G
+from leafscore.operators import merging as M
 from leafscore.operators import quality as Q
 from leafscore.operators import reports as R
 from leafscore.plans.model import FootprintModel
@@ -356,6 +358,37 @@ def replace_emissions(store: FootprintStore, labels: DataFrame, run_time: dt.dat
     return store.labels()
 
 
+def merge_variants(store: FootprintStore, model: FootprintModel) -> DataFrame:
+    """Merge spelling variants; store the name map, merged registry and links; return the ratings."""
+    names = store.overwrite("ingredient_name_map", M.merged_names(model.registry))
+    store.overwrite("merged_ingredients", M.merged_registry(model.registry, names))
+    links = store.overwrite("merged_product_ingredients", M.merged_links(model.mentions, names))
+    return M.rate_merged(links, M.merged_labels(model.labels, names))
+
+
+def add_run_ratings(store: FootprintStore, links: DataFrame, run_scores: DataFrame) -> DataFrame:
+    """Rate products under every scoring run not in the history yet; return the whole history."""
+    ratings = H.run_ratings(links, H.run_labels(run_scores))
+    store.append_new("rating_history", ratings, ["run_at"])
+    return H.rating_changes(store.read("rating_history", ratings.schema))
+
+
+# -- publish -----------------------------------------------------------------
+
+
+def publish_star_schema(store: FootprintStore, model: FootprintModel) -> DataFrame:
+    """Replace the published facts, dimensions and bridges; the brand-by-category report on them."""
+    ratings = model.ratings
+    facts = R.fact_products(R.products_co2(model.products, ratings), ratings, model.products)
+    published = store.overwrite("fact_products", facts)
+    ingredients = R.ingredients_co2(model.registry, model.labels)
+    store.overwrite("fact_ingredients", R.fact_ingredients(ingredients, model.links))
+    store.overwrite("product_ingredients_bridge", R.product_ingredients_bridge(model.links))
+    store.overwrite("impact_dimension", R.dim_impact(store.spark))
+    store_dimensions(store, published)
+    return R.brand_category_impact(published)
+
+
 # -- inspect -----------------------------------------------------------------
 
 

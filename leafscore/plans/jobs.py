@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafscore.operators import classify as C
+from leafscore.operators import history as H
 from leafscore.operators import impact as I
 from leafscore.operators import ingest as N
 from leafscore.operators import ingredients as G
@@ -81,6 +82,14 @@ def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.ignored_updates(_lines(spark, data_dir), _raw(spark, data_dir))
 
 
+def product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.product_versions(_lines(spark, data_dir))
+
+
+def source_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.source_quality_trend(_lines(spark, data_dir))
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.approx_distinct_profile(_lines(spark, data_dir))
 
@@ -270,6 +279,15 @@ def reformulation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.reformulation_candidates(m.scored, m.ratings)
 
 
+def rating_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return I.rating_certainty(m.links, m.labels)
+
+
+def reformulation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.reformulation_impact(model(spark, data_dir).scored)
+
+
 # -- views and reports -----------------------------------------------------------
 
 

@@ -152,6 +152,24 @@ def replace_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("inci_name", "estimated_impact", "confidence_score", "method")
 
 
+def merge_variant_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge spelling variants of ingredients and rate every product by the merged names."""
+    store, _ = _store(spark, data_dir, "merge")
+    return K.merge_variants(store, model(spark, data_dir))
+
+
+def product_impact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add every scoring run's ratings to the history; the history with its label changes."""
+    store, _ = _store(spark, data_dir, "history")
+    return K.add_run_ratings(store, model(spark, data_dir).links, load(spark, data_dir, "run_scores"))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reporting tables; the brand-by-category impact report read from them."""
+    store, _ = _store(spark, data_dir, "star-schema")
+    return K.publish_star_schema(store, model(spark, data_dir))
+
+
 def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     return K.inspection_report(m.raw, m.products, m.registry, m.links)

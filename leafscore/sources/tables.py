@@ -49,11 +49,25 @@ LABEL_LOGITS = T.StructType(
     ]
 )
 
+RUN_SCORES = T.StructType(
+    [
+        T.StructField("score_id", T.LongType()),
+        T.StructField("run_at", T.TimestampNTZType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("hypothesis", T.StringType()),
+        T.StructField("ingredient_name", T.StringType()),
+        T.StructField("logit_low", T.DoubleType()),
+        T.StructField("logit_medium", T.DoubleType()),
+        T.StructField("logit_high", T.DoubleType()),
+    ]
+)
+
 SCHEMAS = {
     "feed_lines": FEED_LINES,
     "feed_documents": FEED_DOCUMENTS,
     "raw_products": RAW_PRODUCTS,
     "label_logits": LABEL_LOGITS,
+    "run_scores": RUN_SCORES,
 }
 
 
