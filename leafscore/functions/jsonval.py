@@ -113,6 +113,17 @@ def code_text(v: Column) -> Column:
     return F.when(truthy(v), as_text(v))
 
 
+def number_text(text: Column, key: str, value: Column) -> Column:
+    """How JSON ``text`` writes the number ``value`` of its top-level ``key``; NULL for other values.
+
+    VARIANT keeps a number's value but not its digits (``1.0``, or more than 38 of them).
+    Of the numbers written under the key at any depth, the last with this value counts.
+    """
+    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    number = F.try_variant_get(value, "$", "double")
+    return F.when(is_number(value), F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == number), F.lit(-1)))
+
+
 def json_array(v: Column) -> Column:
     """A JSON array as ``array<variant>``; anything else gives an empty array."""
     return F.coalesce(F.try_variant_get(v, "$", "array<variant>"), F.array().cast("array<variant>"))

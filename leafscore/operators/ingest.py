@@ -30,8 +30,11 @@ def qualifying(records: DataFrame, order: list[str]) -> DataFrame:
     struct of the ``order`` columns that sorts records in arrival order.
     """
     objects = records.filter(J.is_object(F.col("v")))
+    code = J.code_text(J.field(F.col("v"), "code"))
+    if "number_code" in records.columns:
+        code = F.when(code.isNotNull(), F.coalesce("number_code", code))
     return (
-        J.with_value(objects, "product_code", J.code_text(J.field(F.col("v"), "code")))
+        J.with_value(objects, "product_code", code)
         .filter(F.col("product_code").isNotNull())
         .withColumn("record", F.to_json("v"))
         .withColumn("arrival", F.struct(*order))

@@ -27,6 +27,7 @@ from leafscore.operators import merging as M
 from leafscore.operators import quality as Q
 from leafscore.operators import reports as R
 from leafscore.plans.model import FootprintModel
+from leafscore.sources import exports as E
 from leafscore.sources import feed as S
 from leafscore.sources.store import TableStore
 from leafscore.sources.tables import RAW_PRODUCTS
@@ -217,6 +218,41 @@ def ingest_documents(store: FootprintStore, docs: DataFrame, run_time: dt.dateti
     return {"inserted": staged, "failed": failed}
 
 
+def ingest_files(store: FootprintStore, path: str, source: str, workspace: str, run_time: dt.datetime) -> DataFrame:
+    """Ingest a folder of export files into the store; return the rows added.
+
+    JSON-lines files come first, then documents, each in order of their names.  The
+    load reports count records and errors per file; rejected lines and documents are kept.
+    """
+    E.check_formats(store.spark, path)
+    lines = parse_lines(store.spark, E.read_lines(store.spark, path, source, run_time), workspace)
+    docs = E.read_documents(store.spark, path, source, run_time)
+    records = lines.filter(F.col("kind") == "record").withColumn("position", F.col("line_no"))
+    records = records.select("feed_file", "path", "position", "source", "v", "number_code", F.lit(0).alias("turn"))
+    records = records.unionByName(
+        S.document_records(docs).select(
+            "feed_file", "path", F.col("position").cast("long").alias("position"), "source", "v",
+            F.lit(None).cast("string").alias("number_code"), F.lit(1).alias("turn"),
+        )
+    )
+    attempts = N.qualifying(records, ["turn", "feed_file", "path", "position"])
+    fresh = N.new_codes(N.first_per_code(attempts, ["source", "record"]), store.raw())
+    rows = fresh.select(
+        F.xxhash64(F.lit("raw"), "product_code").alias("id"),
+        "source",
+        "product_code",
+        F.col("record").alias("raw_json"),
+        _ts(run_time).alias("ingested_at"),
+        F.col("arrival.feed_file").alias("feed_file"),
+        F.col("arrival.position").alias("position"),
+    )
+    added = store.append_new("raw_products", rows, ["product_code"])
+    report_lines(store, lines, run_time)
+    store.append_new("failed_documents", S.failed_documents(docs), ["doc_id"])
+    store.overwrite(f"document_reports/{run_time:%Y%m%dT%H%M%S}", S.document_report(docs))
+    return added
+
+
 # -- parse -------------------------------------------------------------------
 
 

@@ -19,7 +19,8 @@ ARRIVAL = ["received_at", "feed_file", "line_no"]
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` (blank, record, error) and the parsed value ``v`` to feed lines."""
+    """Add ``kind`` (blank, record, error), the parsed value ``v`` and, for a number as
+    product code, its text ``number_code`` to feed lines."""
     trimmed = J.with_value(lines, "_trimmed", utrim(F.col("line")))
     parsed = J.with_value(trimmed, "v", J.parse_strict(F.col("_trimmed")))
     kind = (
@@ -27,7 +28,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("v").isNotNull(), F.lit("record"))
         .otherwise(F.lit("error"))
     )
-    return parsed.withColumn("kind", kind).drop("_trimmed")
+    number_code = J.number_text(F.col("_trimmed"), "code", J.field(F.col("v"), "code"))
+    return parsed.withColumn("kind", kind).withColumn("number_code", number_code).drop("_trimmed")
 
 
 def read_jsonl(lines: DataFrame) -> DataFrame:
@@ -123,6 +125,22 @@ def parse_document(body: Column) -> Column:
     return J.parse_strict(trimmed)
 
 
+def document_elements(body: Column) -> Column:
+    """The records of a document as ``array<variant>``; NULL when it is not one JSON value.
+
+    The elements of an array are parsed one by one, so only a single record, not the
+    document, has to fit a VARIANT.  As in :func:`leafscore.functions.jsonval.parse_strict`,
+    two bracketed copies rule out text after the value.
+    """
+    one = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<variant>>")
+    two = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<variant>>")
+    elements = F.when((F.size(one) == 1) & (F.size(two) == 2), F.try_element_at(one, F.lit(1)))
+    value = parse_document(body)
+    # Any value but an array is one record; the cast to an array succeeds for arrays only.
+    single = F.when(value.isNotNull(), F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)))
+    return F.coalesce(elements, single)
+
+
 def document_records(docs: DataFrame) -> DataFrame:
     """One row per record of each parsed document, with its 1-based position.
 
@@ -130,13 +148,17 @@ def document_records(docs: DataFrame) -> DataFrame:
     nothing; any other value, null included, is one record at position 1.
     Documents that do not parse yield nothing (see :func:`failed_documents`).
     """
-    parsed = J.with_value(docs, "v", parse_document(F.col("body"))).filter(F.col("v").isNotNull())
-    # The cast to an array succeeds exactly for arrays (empty ones included).
-    elements = F.coalesce(F.try_variant_get(F.col("v"), "$", "array<variant>"), F.array(F.col("v")))
-    return parsed.select(
-        "doc_id", "feed_file", "source", "received_at", F.posexplode(elements).alias("pos0", "v")
-    ).select(
-        "doc_id", "feed_file", "source", "received_at", (F.col("pos0") + 1).cast("int").alias("position"), "v"
+    others = [c for c in docs.columns if c != "body"]
+    records = docs.select(*others, F.posexplode(document_elements(F.col("body"))).alias("pos0", "v"))
+    return records.select(*others, (F.col("pos0") + 1).cast("int").alias("position"), "v")
+
+
+def document_report(docs: DataFrame) -> DataFrame:
+    """Per document file: its records, and 1 error if it does not parse."""
+    counted = docs.select("feed_file", F.size(document_elements(F.col("body"))).alias("n"))
+    return counted.groupBy("feed_file").agg(
+        F.sum(F.greatest(F.coalesce("n", F.lit(0)), F.lit(0))).alias("records"),
+        F.count_if(F.coalesce("n", F.lit(-1)) < 0).alias("errors"),
     )
 
 
@@ -149,6 +171,6 @@ def read_json_document(docs: DataFrame) -> DataFrame:
 
 def failed_documents(docs: DataFrame) -> DataFrame:
     """Documents whose body is not exactly one JSON value (empty, truncated, ...)."""
-    return docs.filter(parse_document(F.col("body")).isNull()).select(
+    return docs.filter(document_elements(F.col("body")).isNull()).select(
         "doc_id", "feed_file", "source", "received_at", F.lit("unparsable_document").alias("reason")
     )
