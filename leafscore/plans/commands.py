@@ -310,9 +310,13 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
 
     Links are written before products, and the flag is derived from the links on
     read, so a stop part-way through leaves nothing inconsistent: the rerun adds
-    the missing rows.
+    the missing rows.  Raw rows whose product is stored are done, as products are
+    written last, and are left out before any text rule runs.
     """
-    model = FootprintModel(store.spark, raw if raw is not None else store.raw(), workspace=workspace, run_time=run_time)
+    raw = raw if raw is not None else store.raw()
+    done = store.products().select("source", F.col("code").alias("product_code"))
+    waiting = raw.join(done, ["source", "product_code"], "left_anti").select(*raw.columns)
+    model = FootprintModel(store.spark, waiting, workspace=workspace, run_time=run_time)
     store_ingredients(store, model)
     store_links(store, model)
     store_products(store, model)

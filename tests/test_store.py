@@ -1,10 +1,17 @@
 """Stores, positions and labels: layouts, missing tables, large inputs and reruns."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from leafscore.operators.classify import softmax_top
 from leafscore.operators.ranking import global_position
+from leafscore.plans import commands
+from leafscore.plans.model import FootprintModel
 from leafscore.sources.store import TableStore
+from leafscore.sources.tables import RAW_PRODUCTS
+
+NOW = dt.datetime(2026, 1, 1)
 
 
 def _values(df):
@@ -37,3 +44,17 @@ def test_softmax_of_extreme_logits(spark):
     rows = spark.createDataFrame([(-800.0, -801.0, -802.0), (900.0, 0.0, 900.0), (0.0, 0.0, 0.0)], "a double, b double, c double")
     found = rows.select(*softmax_top(F.col("a"), F.col("b"), F.col("c"))).collect()
     assert [(r[0], round(r[1], 4)) for r in found] == [("low", 0.6652), ("high", 0.5), ("high", 0.3333)]
+
+
+def test_parse_reads_only_rows_without_a_product(spark, scratch):
+    """A second parse looks at new rows alone, and a run stopped before its products is made good."""
+    record = '{"product_name": "Soap", "ingredients_text": "Ingredients: Aqua, Glycerin"}'
+    rows = lambda *ids: spark.createDataFrame([(i, "s", str(i), record, NOW) for i in ids], RAW_PRODUCTS)
+    stopped = commands.FootprintStore(spark, scratch, rows(1, 2))
+    commands.store_links(stopped, FootprintModel(spark, rows(1, 2), run_time=NOW))
+    for step, ids in enumerate([(1, 2), (1, 2, 3)]):
+        store = commands.FootprintStore(spark, scratch, rows(*ids))
+        found = commands.parse(store, f"{scratch}/work{step}", NOW).collect()
+        assert sorted((r.code, r.has_ingredients) for r in found) == [(str(i), True) for i in ids]
+        assert spark.read.parquet(f"{scratch}/work{step}/parsed_products").count() == [2, 1][step]
+        assert (store.links().count(), store.registry().count()) == (2 * len(ids), 2)
