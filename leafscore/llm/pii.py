@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are protected values.  A
 term is as revealing as the corpus makes it: if most texts that use a term are texts that
 show it beside one protected value, then whoever reads the term can infer the value.  For
-terms seen beside a value in at least ``MIN_CONTEXTS`` different contexts, the disclosure
-is the share of the term's texts that do so.  Terms at or above ``GENERALISE`` are
+terms seen beside a value in at least ``MIN_TEXTS`` different texts, the disclosure is the
+share of the term's texts that do so.  Terms at or above ``GENERALISE`` are
 replaced by a placeholder, those at or above ``REMOVE`` are taken out.
 
 All of it is column expressions, joins and aggregations.  The text is read up to three
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leafscore.llm.tables import KeyFilter, load, materialise
 
 CONTEXT_CHARS = 60
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 GENERALISE = 0.5
 REMOVE = 0.9
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
@@ -94,20 +94,20 @@ def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     ``texts`` has (text_key, text), ``found`` (text_key, base, contexts).
     """
     beside = found.select("text_key", F.inline("contexts"))
-    beside = beside.select("text_key", "value", F.xxhash64("around").alias("context"), F.explode(_terms(F.col("around"))).alias("term"))
-    pairs = beside.groupBy("term", "value").agg(F.count_distinct("context").alias("contexts"))
+    beside = beside.select("text_key", "value", F.explode(_terms(F.col("around"))).alias("term"))
+    pairs = beside.groupBy("term", "value").agg(F.count_distinct("text_key").alias("shown"))
     # A term is used in at least the texts that show it beside any value, so one seen beside
     # many values cannot reveal one; this spares looking for common words in all texts.
     near = beside.groupBy("term").agg(F.count_distinct("text_key").alias("texts"))
-    best = pairs.groupBy("term").agg(F.max("contexts").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS)
-    candidates = best.join(near, "term").where(F.col("contexts") >= GENERALISE * F.col("texts"))
-    candidates = materialise(candidates.select("term", "contexts"), "candidate-terms")
+    best = pairs.groupBy("term").agg(F.max("shown").alias("shown")).where(F.col("shown") >= MIN_TEXTS)
+    candidates = best.join(near, "term").where(F.col("shown") >= GENERALISE * F.col("texts"))
+    candidates = materialise(candidates.select("term", "shown"), "candidate-terms")
     filter_ = KeyFilter(candidates.select(F.xxhash64("term")))
     uses = texts.select("text_key", F.explode(_terms(F.col("text"))).alias("term"))
     uses = filter_.possible(uses, F.xxhash64("term")).distinct()
     uses = materialise(uses.join(candidates.select("term"), "term"), "term-uses")
     shares = uses.groupBy("term").agg(F.count("*").alias("texts")).join(candidates, "term")
-    shares = shares.select("term", F.least(F.lit(1.0), F.col("contexts") / F.col("texts")).alias("disclosure"))
+    shares = shares.select("term", (F.col("shown") / F.col("texts")).alias("disclosure"))
     return materialise(uses.join(shares.where(F.col("disclosure") >= GENERALISE), "term"), "revealing-terms")
 
 

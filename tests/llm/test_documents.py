@@ -164,6 +164,20 @@ def test_personal_data(spark):
     assert clean[0] == "[GENERALISE] reads [EMAIL] on monday" and clean[10] == rows[4][1] and clean[21] is None
 
 
+def _revealing(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = [(texts[r.id], s) for r in pii.find_personal_data(rows).collect() for s in r["all"]]
+    return {text[s.start : s.end].lower() for text, s in spans if s.kind in ("generalise", "remove")}
+
+
+def test_disclosure_is_a_share_of_texts(spark):
+    # Names and addresses are made up for the test.
+    footer = "so " * 50 + "Wobblethwaite wob@x.org" + " so" * 50
+    assert _revealing(spark, [f"{i} {footer}" for i in range(4)]) == {"wobblethwaite"}
+    repeated = " ".join(f"plumtree {i} is at plum@x.org" for i in range(3))
+    assert _revealing(spark, [repeated] + [f"plumtree {i}" for i in range(5)]) == set()
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     found = quality.document_quality(spark, f"{data_root}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
