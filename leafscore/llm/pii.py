@@ -2,10 +2,11 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected values.  A
 term is as revealing as the corpus makes it: if most texts that use a term are texts that
-show it beside one protected value, then whoever reads the term can infer the value.  For
-terms seen beside a value in at least ``MIN_TEXTS`` different texts, the disclosure is the
-share of the term's texts that do so.  Terms at or above ``GENERALISE`` are
-replaced by a placeholder, those at or above ``REMOVE`` are taken out.
+show one protected value too, then whoever reads the term can infer the value.  How far
+apart the two stand does not matter.  For terms that share at least ``MIN_TEXTS`` different
+texts with a value, the disclosure is the share of the term's texts that show the value.
+Terms at or above ``GENERALISE`` are replaced by a placeholder, those at or above
+``REMOVE`` are taken out.
 
 All of it is column expressions, joins and aggregations.  The text is read up to three
 times: for the patterns, for the texts of candidate terms, and for the places of revealing
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from leafscore.llm.tables import KeyFilter, load, materialise
 
-CONTEXT_CHARS = 60
 MIN_TEXTS = 3
 GENERALISE = 0.5
 REMOVE = 0.9
@@ -88,17 +88,29 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
+def _terms_outside_values(text: Column) -> Column:
+    """Terms of a text without those inside its addresses; other values hold no letters."""
+    return _terms(F.regexp_replace(text, _EMAIL, " "))
+
+
 def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     """(text_key, term, disclosure) for each text with a term that reveals a protected value.
 
-    ``texts`` has (text_key, text), ``found`` (text_key, base, contexts).
+    ``texts`` has (text_key, text), ``found`` (text_key, values, terms) once for each text
+    that shows a value.
     """
-    beside = found.select("text_key", F.inline("contexts"))
-    beside = beside.select("text_key", "value", F.explode(_terms(F.col("around"))).alias("term"))
-    pairs = beside.groupBy("term", "value").agg(F.count_distinct("text_key").alias("shown"))
-    # A term is used in at least the texts that show it beside any value, so one seen beside
+    shown = found.select("text_key", F.explode("values").alias("value"))
+    # Values of exactly the same texts count alike, so one stands for all of them: a long
+    # list of addresses kept in several texts gives one pair per term, not one per address.
+    same = [F.bit_xor(F.xxhash64("text_key", F.lit(seed))).alias(f"texts_{seed}") for seed in (1, 2)]
+    values = shown.groupBy("value").agg(F.count("*").alias("texts"), *same).where(F.col("texts") >= MIN_TEXTS)
+    values = values.groupBy("texts", "texts_1", "texts_2").agg(F.min("value").alias("value"))
+    shown = KeyFilter(values.select(F.xxhash64("value"))).possible(shown, F.xxhash64("value"))
+    pairs = shown.join(found.select("text_key", "terms"), "text_key").select("value", F.explode("terms").alias("term"))
+    pairs = pairs.groupBy("term", "value").agg(F.count("*").alias("shown"))
+    # A term is used in at least the texts that show it with any value, so one seen with
     # many values cannot reveal one; this spares looking for common words in all texts.
-    near = beside.groupBy("term").agg(F.count_distinct("text_key").alias("texts"))
+    near = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("texts"))
     best = pairs.groupBy("term").agg(F.max("shown").alias("shown")).where(F.col("shown") >= MIN_TEXTS)
     candidates = best.join(near, "term").where(F.col("shown") >= GENERALISE * F.col("texts"))
     candidates = materialise(candidates.select("term", "shown"), "candidate-terms")
@@ -122,20 +134,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = [_labelled(kind, i, found) for i, (kind, found) in enumerate(protected_spans(F.col("text")).items())]
     base = F.array_sort(F.concat(*parts))
 
-    def context(s: Column) -> Column:
-        before = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = F.concat(
-            F.substring(F.col("text"), before + 1, s["start"] - before),
-            F.lit(" "),
-            F.substring(F.col("text"), s["end"] + 1, F.lit(CONTEXT_CHARS)),
-        )
-        return F.struct(s["value"].alias("value"), near.alias("around"))
-
     found = rows.select("id", "text_key", "text", base.alias("base"))
-    found = found.select("id", "text_key", "base", F.transform("base", context).alias("contexts"))
-    found = materialise(found, "protected-values")
+    terms = F.when(F.size("base") > 0, _terms_outside_values(F.col("text")))
+    found = materialise(found.select("id", "text_key", "base", terms.alias("terms")), "protected-values")
     texts = rows.select("text_key", "text")
-    revealing = revealing_terms(texts, found.where(F.size("base") > 0))
+    values = F.array_distinct(F.transform("base", lambda s: s["value"])).alias("values")
+    shown = found.where(F.size("base") > 0).dropDuplicates(["text_key"]).select("text_key", values, "terms")
+    revealing = revealing_terms(texts, materialise(shown, "texts-with-values"))
     listed = revealing.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
     listed = materialise(listed, "terms-by-text")
     filter_ = KeyFilter(listed.select(F.xxhash64("text_key")))

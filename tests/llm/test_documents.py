@@ -178,6 +178,12 @@ def test_disclosure_is_a_share_of_texts(spark):
     assert _revealing(spark, [repeated] + [f"plumtree {i}" for i in range(5)]) == set()
 
 
+def test_terms_far_from_a_value_reveal_it(spark):
+    # Names, addresses and numbers are made up for the test.
+    letters = [f"Wobblethwaite {i}" + " so" * 100 + " wob@x.org, +49 (30) 1234567" for i in range(4)]
+    assert _revealing(spark, letters) == {"wobblethwaite"}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     found = quality.document_quality(spark, f"{data_root}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
