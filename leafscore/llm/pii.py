@@ -89,8 +89,11 @@ def _terms(text: Column) -> Column:
 
 
 def _terms_outside_values(text: Column) -> Column:
-    """Terms of a text without those inside its addresses; other values hold no letters."""
-    return _terms(F.regexp_replace(text, _EMAIL, " "))
+    """Terms of a text without those inside its addresses; other values hold no letters.
+
+    An address can start or end inside a word; what is left of that word is no term.
+    """
+    return F.array_intersect(_terms(F.regexp_replace(text, _EMAIL, " ")), _terms(text))
 
 
 def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:

@@ -184,6 +184,13 @@ def test_terms_far_from_a_value_reveal_it(spark):
     assert _revealing(spark, letters) == {"wobblethwaite"}
 
 
+def test_parts_of_words_are_no_uses_of_a_term(spark):
+    # Names and addresses are made up for the test.
+    for name, word in [("stone", "milestone" + " 12" * 18 + " "), ("groß", "großa")]:
+        texts = [f"{name} {i} wob@x.org" for i in range(5)] + [f"{i} {word}{i}@y.org" for i in range(6)]
+        assert _revealing(spark, texts) == {name}
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     found = quality.document_quality(spark, f"{data_root}/sf0.01").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
