@@ -147,7 +147,7 @@ FEATURES = (
 
 
 def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
-    """One row of ``FEATURES`` per node."""
+    """One row of ``FEATURES`` per node; the root counts as the body that a page may leave out."""
     n = len(nodes)
     text, links, tags = ([getattr(x, name) for x in nodes] for name in ("own", "links", "tags"))
     for i in range(n - 1, 0, -1):
@@ -160,6 +160,10 @@ def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
     name = [0] * n  # what the nearest element with a telling name is: 1 content, -1 boilerplate
     any_content, page = any(content), max(1, text[0])
     rows = np.zeros((n, len(FEATURES)))
+    rows[0] = (
+        1, nodes[0].own, text[0], text[0] / tags[0], nodes[0].links / max(1, nodes[0].own), links[0] / page,
+        0, 0, 0, any_content, 0, 1, 1, 0, len(nodes[0].children), 0, 0, 0, text[0] / page,
+    )
     for parent in nodes:
         same = {}
         for i in parent.children:
@@ -272,8 +276,8 @@ def _extractor(model: NodeModel):
         found, at = [], 0
         for nodes, blocks in parsed:
             own = margins[at : at + len(nodes)]
-            # Text outside all elements counts only where a page has no other.
-            own[0] = -1.0 if any(x.own for x in nodes[1:]) else 1.0
+            if not any(x.own for x in nodes[1:]):
+                own[0] = 1.0  # a page of nothing but bare text is all content
             at += len(nodes)
             kept = decode(nodes, own)
             found.append("\n".join(text for i, text in blocks if kept[i] and (own[i] > 0 or nodes[i].own == 0)))

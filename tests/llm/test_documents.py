@@ -211,6 +211,17 @@ def test_page_text(spark, data_root):
     assert found == {1: "T & U\nabc def\nghi", 2: "", 3: ""}
 
 
+def test_page_text_without_body_tag(spark, data_root):
+    model = html_text.train(spark.read.parquet(f"{data_root}/sf0.01/pages.parquet"))
+    bare = "<br>".join(f"Leaf {i} of the mint is dried, ground and stirred into warm oil for the balm." for i in range(20))
+    menu = "<nav class='menu'><ul><li><a href='/'>Home</a><li><a href='/a'>About</a></ul></nav>"
+    pages = [(1, f"<title>T</title>{menu}{bare}"), (2, f"<title>T</title><h1>Mint</h1>{bare}"), (3, f"<body>{menu}{bare}</body>")]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, html string"), model)
+    texts = {r.page_id: r.text for r in found.collect()}
+    assert all("Leaf 0 of" in text and "Leaf 19 of" in text for text in texts.values())
+    assert "About" not in texts[1]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(300, 8)).round(2)
