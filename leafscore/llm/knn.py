@@ -6,8 +6,8 @@ distance to the pivot.  Each ring is summed up by its number of vectors, its dis
 range and its largest norm.  From these summaries alone follow, for every query, a score
 that at least k vectors reach, and for every ring a score that none of its vectors can
 exceed.  A query is sent only to rings that may still beat the former, and solved there
-against the ring's vectors.  Rings with many vectors are split, so that no task holds
-more than a slice of one.
+against the ring's vectors.  A ring's vectors and the queries sent to it are both split,
+so that no task holds more than a slice of either.
 
 Queries are the smaller side, so they are what gets replicated.  The summaries number at
 most ``PIVOTS * RINGS`` rows however large the data.
@@ -96,7 +96,7 @@ class _Router:
         self.far = np.array([r["far"] for r in rings])
         self.count = np.array([r["count"] for r in rings])
         self.low, self.high = (np.array([r[c] for r in rings]) for c in ("low_norm", "high_norm"))
-        self.key = [(r["cell"], r["ring"], -(-r["count"] // SLICE_ROWS)) for r in rings]
+        self.key = np.array([(r["cell"], r["ring"]) for r in rings], dtype=np.int32)
 
     def needed(self, queries: np.ndarray) -> np.ndarray:
         """For each query and ring, whether the ring must be searched.
@@ -122,17 +122,18 @@ class _Router:
             if not batch.num_rows:
                 continue
             query, ring = np.nonzero(self.needed(_matrix(batch["vector"].to_pylist())))
-            pieces = [[(i, *self.key[j][:2], s) for s in range(self.key[j][2])] for i, j in zip(query, ring)]
-            sent = np.array([x for piece in pieces for x in piece], dtype=np.int64).reshape(-1, 4)
+            columns = [batch[c].take(pa.array(query)) for c in ("row", "id", "vector")]
             yield pa.RecordBatch.from_arrays(
-                [
-                    *[batch[c].take(pa.array(sent[:, 0])) for c in ("row", "id", "vector")],
-                    *[pa.array(sent[:, i].astype(np.int32)) for i in (1, 2, 3)],
-                ],
-                names=["row", "id", "vector", "cell", "ring", "slice"],
+                [*columns, *map(pa.array, self.key[ring].T.copy())], names=["row", "id", "vector", "cell", "ring"]
             )
 
 
+def _slices(rings: list):
+    """Number of slices of the current row's ring, from (cell, ring, count) rows; null for other rings."""
+    pairs = [F.lit(x) for r in rings for x in (r["cell"] * RINGS + r["ring"], -(-r["count"] // SLICE_ROWS))]
+    return F.try_element_at(F.create_map(F.lit(-1), F.lit(1), *pairs), F.col("cell") * RINGS + F.col("ring"))
+
+
 def _solver(k: int):
     def solve(queries: pd.DataFrame, data: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -205,11 +206,20 @@ def nearest(
     )
     router = _Router(rings, pivots, k)
     queries = placed.where(is_query).select("row", "id", "vector")
-    queries = queries.mapInArrow(router, "row long, id long, vector binary, cell int, ring int, slice int")
-    slices = F.create_map(*[F.lit(x) for r in rings for x in (r["cell"] * RINGS + r["ring"], -(-r["count"] // SLICE_ROWS))])
-    slices = slices[F.col("cell") * RINGS + F.col("ring")]
-    candidates = placed.withColumn("slice", F.pmod(F.xxhash64("row"), slices).cast("int"))
-    key = ["cell", "ring", "slice"]
+    queries = materialise(queries.mapInArrow(router, "row long, id long, vector binary, cell int, ring int"), "sent-queries")
+    asked = queries.groupBy("cell", "ring").agg(F.count("*").alias("count")).collect()  # at most as many as rings
+    # Every slice of a ring's vectors meets every block of its queries; rings without queries stay out.
+    slices, blocks = _slices(rings), _slices(asked)
+
+    def one(number):
+        return F.pmod(F.xxhash64("row"), number).cast("int")
+
+    def each(number):
+        return F.explode(F.sequence(F.lit(0), number.cast("int") - 1))
+
+    queries = queries.withColumn("block", one(blocks)).withColumn("slice", each(slices))
+    candidates = placed.where(blocks.isNotNull()).withColumn("slice", one(slices)).withColumn("block", each(blocks))
+    key = ["cell", "ring", "slice", "block"]
     found = queries.groupBy(*key).cogroup(candidates.select(*key, "row", "id", "vector").groupBy(*key)).applyInPandas(
         _solver(k), "row long, query_id long, vec_id long, score long"
     )

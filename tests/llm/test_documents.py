@@ -235,6 +235,27 @@ def test_nearest_vectors(spark):
     assert sorted(_rows(found)) == expected
 
 
+def test_queries_of_a_ring_are_split(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(120, 8)).round(2)
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    expected = sorted(_rows(knn.nearest(data, F.lit(True))))
+    solver = knn._solver
+
+    def bounded(k):
+        solve = solver(k)
+
+        def run(queries, data):
+            assert len(queries) <= 50
+            return solve(queries, data)
+
+        return run
+
+    monkeypatch.setattr(knn, "_solver", bounded)
+    monkeypatch.setattr(knn, "SLICE_ROWS", 20)
+    assert sorted(_rows(knn.nearest(data, F.lit(True)))) == expected
+    assert knn.nearest(data, F.lit(False)).count() == 0
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], _SCHEMA)
     path = bpe.default_tokenizer()
