@@ -310,16 +310,19 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
 
     Links are written before products, and the flag is derived from the links on
     read, so a stop part-way through leaves nothing inconsistent: the rerun adds
-    the missing rows.  Raw rows whose product is stored are done, as products are
-    written last, and are left out before any text rule runs.
+    the missing rows.  Once all three tables are written the raw rows are marked as
+    parsed, and marked rows are left out before any text rule runs.  A stored product
+    is no such mark, as :func:`store_products` writes products without their links.
     """
     raw = raw if raw is not None else store.raw()
-    done = store.products().select("source", F.col("code").alias("product_code"))
-    waiting = raw.join(done, ["source", "product_code"], "left_anti").select(*raw.columns)
+    key = ["source", "product_code"]
+    done = store.read("parsed_rows", raw.select(*key).schema)
+    waiting = raw.join(done, key, "left_anti").select(*raw.columns)
     model = FootprintModel(store.spark, waiting, workspace=workspace, run_time=run_time)
     store_ingredients(store, model)
     store_links(store, model)
     store_products(store, model)
+    store.append_new("parsed_rows", waiting.select(*key).dropna().distinct(), key)
     return store.flagged_products()
 
 

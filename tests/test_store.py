@@ -58,3 +58,12 @@ def test_parse_reads_only_rows_without_a_product(spark, scratch):
         assert sorted((r.code, r.has_ingredients) for r in found) == [(str(i), True) for i in ids]
         assert spark.read.parquet(f"{scratch}/work{step}/parsed_products").count() == [2, 1][step]
         assert (store.links().count(), store.registry().count()) == (2 * len(ids), 2)
+
+
+def test_parse_links_products_that_were_stored_alone(spark, scratch):
+    record = '{"product_name": "Soap", "ingredients_text": "Ingredients: Aqua, Glycerin"}'
+    raw = spark.createDataFrame([(1, "s", "1", record, NOW)], RAW_PRODUCTS)
+    store = commands.FootprintStore(spark, scratch, raw)
+    commands.store_products(store, FootprintModel(spark, raw, run_time=NOW))
+    assert [r.has_ingredients for r in commands.parse(store, f"{scratch}/work", NOW).collect()] == [True]
+    assert (store.links().count(), store.registry().count()) == (2, 2)
