@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -144,6 +145,16 @@ def _keys(own: Pair, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return end_a, end_b, link_a, (a[link_a] << 32) | b[link_b]
 
 
+def _packed_ids(ids: np.ndarray, kind: np.dtype) -> bytes:
+    """Token ids compressed, all first bytes before all second ones: frequent ids are small numbers."""
+    return zstandard.compress(ids.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()) if len(ids) else b""
+
+
+def _unpacked_ids(data: bytes, kind: np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data) if data else b"", np.uint8).reshape(kind.itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def _encoder(paths: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pair(*paths)
@@ -154,7 +165,7 @@ def _encoder(paths: tuple[str, str]):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc"],
-                    *[pa.array([i.astype(t).tobytes() for i in ids], pa.binary()) for ids, t in zip((a, b), own.types)],
+                    *[pa.array([_packed_ids(i, t) for i in ids], pa.binary()) for ids, t in zip((a, b), own.types)],
                     pa.array([block_number(number)] * batch.num_rows, pa.int64()),
                     pa.array([counted] + [None] * (batch.num_rows - 1), _PAIRS),
                 ],
@@ -193,10 +204,9 @@ def _per_document(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 def _aligner(paths: tuple[str, str]):
     def run(docs: pa.Table, totals: pa.Table) -> pa.Table:
         own = pair(*paths)
-        (a, n_a), (b, n_b) = (
-            (_joined([np.frombuffer(x.as_py(), t) for x in docs[name]]), np.array([len(x.as_py()) // t.itemsize for x in docs[name]], np.int64))
-            for name, t in zip("ab", own.types)
-        )
+        ids = [[_unpacked_ids(x.as_py(), t) for x in docs[name]] for name, t in zip("ab", own.types)]
+        n_a, n_b = (np.array([len(i) for i in side], np.int64) for side in ids)
+        a, b = map(_joined, ids)
         end_a, end_b, link_a, keys = _keys(own, a, b)
         last = group_ends(end_a, end_b)
         order = np.argsort(totals["ids"].to_numpy())
