@@ -31,9 +31,22 @@ SLICE_ROWS = 50_000
 SCALE = 256
 
 
+def _integers(column) -> np.ndarray:
+    """Binary vectors as rows of integers."""
+    return np.frombuffer(b"".join(column), dtype="<i8").reshape(len(column), -1)
+
+
 def _matrix(column) -> np.ndarray:
-    """Binary vectors as rows of doubles; integers stay exact below 2**53."""
-    return np.frombuffer(b"".join(column), dtype="<i4").reshape(len(column), -1).astype(np.float64)
+    """Binary vectors as rows of doubles, for distances and bounds."""
+    return _integers(column).astype(np.float64)
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of integer rows: as doubles while these hold every sum, else as integers."""
+    largest = [max(int(x.max(initial=0)), -int(x.min(initial=0))) for x in (a, b)]
+    if largest[0] * largest[1] * a.shape[1] < 1 << 53:
+        return a.astype(np.float64) @ b.astype(np.float64).T
+    return a @ b.T
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -42,7 +55,7 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def integer_vectors(data: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(row, id, vector): vectors as binary 32-bit integers, unusable ones left out.
+    """(row, id, vector): vectors as binary 64-bit integers, unusable ones left out.
 
     A vector is unusable if it, or one of its components, is null or not finite.  Shorter
     vectors are filled up with zeros, which leaves their inner products unchanged.
@@ -53,7 +66,7 @@ def integer_vectors(data: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.zeros((batch.num_rows, length), dtype="<i4")
+            rows = np.zeros((batch.num_rows, length), dtype="<i8")
             for i, vector in enumerate(batch["vector"]):
                 values = np.asarray(vector.values, dtype=np.float64)
                 rows[i, : len(values)] = np.floor(SCALE * values)
@@ -115,7 +128,8 @@ class _Router:
         place = np.where(reached.any(1), reached.argmax(1), -1)
         sure = np.take_along_axis(at_least, np.take_along_axis(order, place[:, None], 1), 1)
         sure[place < 0] = -np.inf
-        return at_most >= sure - 1  # scores are integers; 1 covers rounding
+        # Scores are integers; the margin covers what doubles round off.
+        return at_most >= sure - 1 - 1e-9 * (norm + self.high**2 + self.far**2 + to_pivot**2)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,14 +153,15 @@ def _solver(k: int):
         found = []
         if len(queries) and len(data):
             data = data.sort_values("id", kind="stable")
-            ids, rows, vectors = data["id"].to_numpy(), data["row"].to_numpy(), _matrix(data["vector"])
+            ids, rows, vectors = data["id"].to_numpy(), data["row"].to_numpy(), _integers(data["vector"])
             for start in range(0, len(queries), 256):
                 block = queries.iloc[start : start + 256]
-                scores = _matrix(block["vector"]) @ vectors.T
-                scores[block["row"].to_numpy()[:, None] == rows[None]] = -np.inf
+                scores = _products(_integers(block["vector"]), vectors)
+                none = -np.inf if scores.dtype == np.float64 else np.iinfo(np.int64).min + 1
+                scores[block["row"].to_numpy()[:, None] == rows[None]] = none
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # stable: ties go to the smaller id
                 top = np.take_along_axis(scores, best, 1)
-                kept = top > -np.inf
+                kept = top > none
                 found.append(
                     pd.DataFrame(
                         {
@@ -172,7 +187,7 @@ def nearest(
 
     ``is_query`` is a condition on the column ``id``.  Every usable row but the query's own
     is a candidate; equal scores go to the smaller id.  Rows that share an id are rows of
-    their own.
+    their own.  Scores are exact as long as they fit 64 bits.
     """
     vectors = materialise(integer_vectors(data, id_col, vector_col), "vectors")
     sample = vectors.orderBy(F.xxhash64("id", "vector")).limit(PIVOTS).collect()
