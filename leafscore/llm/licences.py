@@ -126,9 +126,13 @@ def scan(text: str) -> dict:
     words = text.encode().translate(_WORDS_OF).split()
     line = f" {b' '.join(words).decode()} "
     places, base, labels, tagged = [], set(), set(), False
+    at = words_before = 0
     for end, phrase in _automaton().iter(line):
         if phrase in COUNTED_PHRASES:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            # Matches come in order of their ends, so each stretch of the text is counted once.
+            words_before += line.count(" ", at, end)
+            at = end
+            places.append(words_before - phrase.count(" ") - 1)
             base.add(COUNTED_PHRASES[phrase])
         elif phrase in NOTICE_PHRASES:
             labels.add(NOTICE_PHRASES[phrase])
