@@ -26,9 +26,11 @@ GENERALISE = 0.5
 REMOVE = 0.9
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ("email", "ip", "card", "phone")
-_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-_IP = r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"
-_CARD = r"[0-9](?:[\x20-]?[0-9])+"
+# A match begins where the last one ended or where a run of its first characters begins, so
+# a long run is read once; possessive repeats (++) need no stack for each turn.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+_IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
+_CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _TERM = r"\p{L}[\p{L}'-]{2,}"
 _SPAN = "array<struct<start:int,end:int,value:string>>"

@@ -265,3 +265,28 @@ def test_empty_tables(spark):
         pii.find_personal_data(empty), knn.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_long_runs_take_linear_time(spark):
+    """Made-up texts of a few megabytes without any break: patterns must neither recurse nor start over."""
+    digits, labels = "7" * 4_000_000, "a" + ".b" * 2_000_000
+    texts = [digits, f"{digits} x@{labels}", f"{digits}@", f"{labels} 1.2.3.4", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: [(s.kind, s.start, s.end) for s in r.base] for r in pii.find_personal_data(docs).collect()}
+    assert found == {
+        0: [], 1: [("email", 4_000_001, 4_000_003 + len(labels))], 2: [], 3: [("ip", len(labels) + 1, len(labels) + 8)],
+        4: [("email", 0, 5), ("email", 5, 11)], 5: [("ip", 0, 7), ("ip", 8, 15)],
+    }
+    found = licences.scan("cc by " * 400_000 + "general public license")
+    assert (found["n_base"], found["first_word"], found["last_word"]) == (400_001, 0, 800_000)
+
+
+def test_nearest_vectors_with_large_components(spark):
+    rows = [(0, [1e6, 1.0]), (1, [1.0, 0.0]), (2, [1e6 + 1, 3.0]), (3, [-1e6, 0.5]), (50, [1e6, 7.0])]
+    found = knn.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 50 == 0, k=2)
+    whole = {i: [int(256 * x) for x in v] for i, v in rows}
+    expected = []
+    for q in (0, 50):
+        scores = sorted((-sum(x * y for x, y in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
+        expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:2], 1)]
+    assert sorted(_rows(found)) == expected
