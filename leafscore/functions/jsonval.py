@@ -117,11 +117,21 @@ def number_text(text: Column, key: str, value: Column) -> Column:
     """How JSON ``text`` writes the number ``value`` of its top-level ``key``; NULL for other values.
 
     VARIANT keeps a number's value but not its digits (``1.0``, or more than 38 of them).
-    Of the numbers written under the key at any depth, the last with this value counts.
+    Brackets, strings and numbers under the key are picked out of the text in order, so the
+    number is the last one found one bracket deep.
     """
-    written = F.regexp_extract_all(text, F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    number = F.try_variant_get(value, "$", "double")
-    return F.when(is_number(value), F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == number), F.lit(-1)))
+    number = rf'"{key}"\s*+:\s*+-?[0-9][0-9.eE+-]*+'
+    parts = F.regexp_extract_all(text, F.lit(rf'{number}|"(?:[^"\\]++|\\.)*+"|[{{}}\[\]]'), F.lit(0))
+    marks = F.filter(parts, lambda x: x.isin("{", "}", "[", "]") | x.rlike("[0-9]$"))
+    start = F.struct(F.lit(0).alias("depth"), F.lit(None).cast("string").alias("found"))
+
+    def read(state: Column, mark: Column) -> Column:
+        step = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
+        here = (step == 0) & (state["depth"] == 1)
+        return F.struct((state["depth"] + step).alias("depth"), F.when(here, mark).otherwise(state["found"]).alias("found"))
+
+    found = F.aggregate(marks, start, read, lambda state: state["found"])
+    return F.when(is_number(value), F.regexp_extract(found, r"[^:\s]*+\z", 0))
 
 
 def json_array(v: Column) -> Column:

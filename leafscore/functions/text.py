@@ -49,7 +49,8 @@ def ascii_digits(c: Column) -> Column:
 
 def utrim(c: Column) -> Column:
     """Strip Unicode white space (and U+001C..U+001F) from both ends."""
-    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+$", "")
+    # Looking back once per run keeps long runs inside the text from being read again and again.
+    return F.regexp_replace(c, rf"(?U)^{WS}++|(?<!{WS}){WS}++\z", "")
 
 
 def collapse_ws(c: Column) -> Column:
@@ -186,7 +187,7 @@ def clean_name_text(c: Column, prefixes: list[str] | None = None) -> Column:
     s = F.regexp_replace(s, rf"(?iU){B}fr:{WS}*\d+", "")
     s = F.regexp_replace(s, rf"(?iU){B}10ml{B}", "")
     s = F.regexp_replace(s, r"(?s)[(\[{].*", "")
-    s = F.regexp_replace(s, rf"^{NON_WORD}+|{NON_WORD}+$", "")
+    s = F.regexp_replace(s, rf"^{NON_WORD}++|(?<!{NON_WORD}){NON_WORD}++\z", "")
     return utrim(collapse_ws(s))
 
 
@@ -249,8 +250,18 @@ def ingredient_list_part(text: Column) -> Column:
 
 
 def split_top_level(part: Column) -> Column:
-    """Split at commas (and following spaces) unless a ``)`` comes before any ``(``."""
-    return F.split(part, rf"(?U),{WS}*(?![^(]*\))")
+    """Split at commas (and following spaces) unless the next bracket is a ``)``; no empty items.
+
+    The text is cut after each bracket, and commas in pieces that end in ``)`` are masked
+    before the split, so the time taken grows with the length of the text alone.
+    """
+    mark, escaped, comma = "\x01", "\x01e", "\x01c"
+    pieces = F.regexp_extract_all(F.replace(part, F.lit(mark), F.lit(escaped)), F.lit(r"[^()]*+[()]?"), F.lit(0))
+    masked = F.transform(
+        pieces, lambda p: F.when(p.endswith(")"), F.replace(p, F.lit(","), F.lit(comma))).otherwise(p)
+    )
+    items = F.split(F.array_join(masked, ""), rf"(?U)(?:,{WS}*+)++")
+    return F.transform(F.filter(items, lambda x: x != ""), lambda x: F.replace(F.replace(x, F.lit(comma), F.lit(",")), F.lit(escaped), F.lit(mark)))
 
 
 def text_item(item: Column) -> Column:

@@ -68,9 +68,14 @@ def scored_links(links: DataFrame, products: DataFrame, labels: DataFrame) -> Da
 
 
 def weighted_score(per_product: DataFrame) -> DataFrame:
-    """Score = vw / w, NULL for zero weight; kept inside [1, 3] against rounding."""
-    score = F.try_divide(F.col("vw"), F.col("w"))
-    score = F.when(F.col("w") != 0, F.least(F.greatest(score, F.lit(1.0)), F.lit(3.0)))
+    """Score = vw / w, NULL for zero weight.
+
+    A score beyond 1 or 3 by a rounding error only becomes 1 or 3; one farther off stays
+    as it is, for :func:`leafscore.operators.quality.check_score_range` to report.
+    """
+    score = F.when(F.col("w") != 0, F.try_divide(F.col("vw"), F.col("w")))
+    nearest = F.least(F.greatest(score, F.lit(1.0)), F.lit(3.0))
+    score = F.when(F.abs(score - nearest) < 5e-10, nearest).otherwise(score)
     return per_product.withColumn("avg_score", score).withColumn("estimated_impact", band(F.col("avg_score")))
 
 

@@ -1,15 +1,13 @@
 """Ingest: pick the first record per product code and append unseen codes to the raw store.
 
-A record qualifies when it is a JSON object whose ``code`` is truthy (not missing,
-null, false, zero, ``""``, ``[]`` or ``{}``).  Its product code is the code's text:
-a string unchanged, a number as its JSON text.  Codes are unique across sources:
-the first qualifying record per code in arrival order wins, unless the store
-already holds the code, and later copies are ignored.
-
-Every export re-sends some codes, so one code may own a large share of all
-lines.  Winners are therefore chosen with ``min`` over an (arrival, payload)
-struct: Spark aggregates each map partition first, so a hot code travels the
-shuffle as one row per partition instead of all its copies.
+A record qualifies when it is a JSON object with a product code (see
+:mod:`leafscore.sources.feed`).  Codes are unique across sources: the first qualifying
+record per code in arrival order wins, unless the store already holds the code, and later
+copies are ignored.
+
+Every export re-sends some codes, so one code may own a large share of all lines.  Winners
+are chosen by arrival alone: Spark aggregates each map partition first, so a hot code
+travels the shuffle as one small row per partition, and only winners' records are fetched.
 """
 
 from __future__ import annotations
@@ -20,23 +18,19 @@ from pyspark.sql import functions as F
 from leafscore.functions import jsonval as J
 from leafscore.sources.feed import classify_lines
 
-RAW_STORE_COLUMNS = ["id", "source", "product_code", "raw_json", "ingested_at"]
-
 
 def qualifying(records: DataFrame, order: list[str]) -> DataFrame:
-    """Records (with parsed value ``v``) that are objects with a truthy code.
+    """Records that have a product code, with ``record`` (JSON text) and ``arrival``.
 
-    Adds ``product_code``, ``record`` (canonical JSON text) and ``arrival``, a
-    struct of the ``order`` columns that sorts records in arrival order.
+    ``arrival`` is a struct of the ``order`` columns that sorts records in arrival order.
+    A record without a parsed value ``v`` keeps its own text.
     """
-    objects = records.filter(J.is_object(F.col("v")))
-    code = J.code_text(J.field(F.col("v"), "code"))
-    if "number_code" in records.columns:
-        code = F.when(code.isNotNull(), F.coalesce("number_code", code))
+    text = F.to_json("v")
+    if "text" in records.columns:
+        text = F.coalesce(text, "text")
     return (
-        J.with_value(objects, "product_code", code)
-        .filter(F.col("product_code").isNotNull())
-        .withColumn("record", F.to_json("v"))
+        records.filter(F.col("product_code").isNotNull())
+        .withColumn("record", text)
         .withColumn("arrival", F.struct(*order))
     )
 
@@ -48,16 +42,18 @@ def feed_attempts(lines: DataFrame) -> DataFrame:
     (for instance read back from a materialized copy); otherwise they are parsed.
     """
     classified = lines if "kind" in lines.columns else classify_lines(lines)
-    records = classified.filter(F.col("kind") == "record")
-    return qualifying(records, ["received_at", "feed_file", "line_no", "line_id"])
+    return qualifying(classified, ["received_at", "feed_file", "line_no", "line_id"])
 
 
 def first_per_code(attempts: DataFrame, payload: list[str]) -> DataFrame:
-    """The earliest attempt per product code, with the ``payload`` columns."""
-    best = F.min(F.struct(F.col("arrival"), *[F.col(c) for c in payload])).alias("w")
-    return attempts.groupBy("product_code").agg(best).select(
-        "product_code", F.col("w.arrival").alias("arrival"), *[F.col(f"w.{c}").alias(c) for c in payload]
-    )
+    """The earliest attempt per product code, with the ``payload`` columns.
+
+    ``attempts`` come from stored or cached rows with a number ``row`` of their own, which
+    fetches the winners and decides between repeated rows.
+    """
+    first = attempts.groupBy("product_code").agg(F.min(F.struct("arrival", "row")).alias("first"))
+    winners = attempts.join(first.select("first.row"), "row", "left_semi")
+    return winners.select("product_code", "arrival", *payload)
 
 
 def new_codes(winners: DataFrame, store: DataFrame) -> DataFrame:
@@ -66,12 +62,6 @@ def new_codes(winners: DataFrame, store: DataFrame) -> DataFrame:
     return winners.join(stored, "product_code", "left_anti")
 
 
-def ingest_raw(lines: DataFrame, store: DataFrame) -> DataFrame:
-    """New raw rows from feed lines: product_code, source, line_id, record (+ arrival)."""
-    winners = first_per_code(feed_attempts(lines), ["source", "line_id", "record"])
-    return new_codes(winners, store)
-
-
 def as_raw_rows(new_rows: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Shape new rows as raw store rows, with an id derived from the code."""
     ts = ingested_at if ingested_at is not None else F.localtimestamp()
@@ -87,22 +77,10 @@ def as_raw_rows(new_rows: DataFrame, ingested_at: Column | None = None) -> DataF
 def attempt_counts(lines: DataFrame) -> DataFrame:
     """Per feed file: record lines, error lines and attempted (qualifying) records."""
     c = lines if "kind" in lines.columns else classify_lines(lines)
-    code = J.field(F.col("v"), "code")
-    attempted = (F.col("kind") == "record") & J.is_object(F.col("v")) & J.code_text(code).isNotNull()
     return c.groupBy("feed_file").agg(
         F.count_if(F.col("kind") == "record").alias("records"),
         F.count_if(F.col("kind") == "error").alias("errors"),
-        F.count_if(attempted).alias("attempted"),
-    )
-
-
-def ingest_summary(lines: DataFrame, inserted_rows: DataFrame) -> DataFrame:
-    """Per feed file: records, errors, attempted and inserted (winning lines in it)."""
-    inserted = inserted_rows.groupBy(F.col("arrival.feed_file").alias("feed_file")).agg(
-        F.count("*").alias("inserted")
-    )
-    return attempt_counts(lines).join(inserted, "feed_file", "left").select(
-        "feed_file", "records", "errors", "attempted", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted")
+        F.count("product_code").alias("attempted"),
     )
 
 

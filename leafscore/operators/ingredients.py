@@ -86,12 +86,12 @@ def _label_text(v: Column) -> Column:
 
 def _text_names(text: Column) -> Column:
     """Valid ingredient names found in label text, in order (``text`` computed once)."""
-    items = F.transform(split_top_level(ingredient_list_part(text)), text_item)
+    def long_enough(items: Column) -> Column:
+        return F.filter(items, lambda x: F.length(x) >= 3)
+
+    items = long_enough(F.transform(long_enough(split_top_level(ingredient_list_part(text))), text_item))
     staged = F.transform(items, lambda x: F.struct(x.alias("name"), clean_name_text(x).alias("c")))
-    kept = F.filter(
-        staged,
-        lambda x: (F.length(x["name"]) >= 3) & reason_after_cleaning(at_least_3(x["c"])).isNull(),
-    )
+    kept = F.filter(staged, lambda x: reason_after_cleaning(at_least_3(x["c"])).isNull())
     return F.transform(kept, lambda x: x["name"])
 
 

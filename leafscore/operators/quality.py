@@ -99,11 +99,10 @@ def source_counts(raw: DataFrame) -> DataFrame:
 
 
 def check_score_range(ratings: DataFrame) -> DataFrame:
-    """Every non-NULL product score lies in [1, 3]."""
+    """Every non-NULL product score, rounded to 9 decimals, lies in [1, 3]."""
     scored = ratings.filter(F.col("avg_score").isNotNull())
-    agg = scored.agg(
-        F.count("*").alias("checked"), F.count_if(~F.col("avg_score").between(1.0, 3.0)).alias("violations")
-    )
+    inside = F.round("avg_score", 9).between(1.0, 3.0)
+    agg = scored.agg(F.count("*").alias("checked"), F.count_if(~inside).alias("violations"))
     ratio = F.when(F.col("checked") > 0, F.col("violations") / F.col("checked"))
     return agg.select(
         F.lit("score_range").alias("check_name"), "checked", "violations", ratio.alias("ratio"),
@@ -143,7 +142,7 @@ def source_quality_trend(lines: DataFrame, min_share: float = 0.8) -> DataFrame:
     """
     v = F.col("v")
     rows = with_mentions(classify_lines(lines).where(F.col("kind") != "blank"))
-    record = J.is_object(v) & J.code_text(J.field(v, "code")).isNotNull()
+    record = F.col("product_code").isNotNull()
     named = record & product_name(v).isNotNull()
     months = rows.groupBy("source", F.trunc("received_at", "month").alias("month")).agg(
         F.count_if(F.col("kind") == "error").alias("errors"),

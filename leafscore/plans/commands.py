@@ -160,7 +160,8 @@ def parse_lines(spark: SparkSession, lines: DataFrame, workspace: str) -> DataFr
     # Object records travel on as their parsed value; only lines that can go to
     # quarantine keep their raw text, so the copy does not hold every payload twice.
     keep_text = (F.col("kind") != "record") | ~J.is_object(F.col("v"))
-    classified.withColumn("line", F.when(keep_text, F.col("line"))).write.mode("overwrite").parquet(path)
+    rows = classified.withColumn("line", F.when(keep_text, F.col("line"))).withColumn("row", F.monotonically_increasing_id())
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -206,9 +207,19 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     return {"summary": summary, "inserted": staged}
 
 
-def ingest_documents(store: FootprintStore, docs: DataFrame, run_time: dt.datetime) -> dict[str, DataFrame]:
-    """Ingest whole-file JSON documents; the first record per unseen code wins."""
+def parse_documents(spark: SparkSession, docs: DataFrame, workspace: str) -> DataFrame:
+    """Cut documents into records once and keep these in the workspace."""
+    path = f"{workspace}/document_records"
     records = S.document_records(docs)
+    # Only a record without a parsed value needs its text.
+    records = records.withColumn("text", F.when(F.col("v").isNull(), F.col("text")))
+    records.withColumn("row", F.monotonically_increasing_id()).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_documents(store: FootprintStore, docs: DataFrame, workspace: str, run_time: dt.datetime) -> dict[str, DataFrame]:
+    """Ingest whole-file JSON documents; the first record per unseen code wins."""
+    records = parse_documents(store.spark, docs, workspace)
     attempts = N.qualifying(records, ["received_at", "feed_file", "position", "doc_id"])
     winners = N.first_per_code(attempts, ["source", "record"])
     fresh = N.new_codes(winners, store.raw()).select("product_code", "source", "record")
@@ -228,11 +239,12 @@ def ingest_files(store: FootprintStore, path: str, source: str, workspace: str,
     lines = parse_lines(store.spark, E.read_lines(store.spark, path, source, run_time), workspace)
     docs = E.read_documents(store.spark, path, source, run_time)
     records = lines.filter(F.col("kind") == "record").withColumn("position", F.col("line_no"))
-    records = records.select("feed_file", "path", "position", "source", "v", "number_code", F.lit(0).alias("turn"))
-    records = records.unionByName(
-        S.document_records(docs).select(
-            "feed_file", "path", F.col("position").cast("long").alias("position"), "source", "v",
-            F.lit(None).cast("string").alias("number_code"), F.lit(1).alias("turn"),
+    columns = ["feed_file", "path", "source", "v", "product_code"]
+    records = records.select(*columns, "position", F.lit(None).cast("string").alias("text"), "row", F.lit(0).alias("turn"))
+    # Rows of lines have even numbers, those of documents odd ones.
+    records = records.withColumn("row", F.col("row") * 2).unionByName(
+        parse_documents(store.spark, docs, workspace).select(
+            *columns, F.col("position").cast("long").alias("position"), "text", (F.col("row") * 2 + 1).alias("row"), F.lit(1).alias("turn")
         )
     )
     attempts = N.qualifying(records, ["turn", "feed_file", "path", "position"])

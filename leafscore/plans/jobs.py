@@ -69,11 +69,6 @@ def read_json_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.read_json_document(load(spark, data_dir, "feed_documents"))
 
 
-def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    new = N.ingest_raw(_lines(spark, data_dir), _raw(spark, data_dir))
-    return new.select("product_code", "source", "line_id", "record")
-
-
 def cross_source_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.cross_source_codes(_lines(spark, data_dir), _raw(spark, data_dir))
 

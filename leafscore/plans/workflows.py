@@ -47,8 +47,8 @@ def ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest whole-file documents; the newly stored rows."""
-    store, _ = _store(spark, data_dir, "documents")
-    out = K.ingest_documents(store, load(spark, data_dir, "feed_documents"), _now())
+    store, work = _store(spark, data_dir, "documents")
+    out = K.ingest_documents(store, load(spark, data_dir, "feed_documents"), work, _now())
     return out["inserted"].select("product_code", "source", "record")
 
 

@@ -4,12 +4,20 @@ A JSON-lines export arrives as one row per physical line (``feed_lines``: file,
 line number, source, receive time, text).  Each line is classed once as ``blank``,
 ``record`` (exactly one JSON value) or ``error``; records keep their arrival
 position, which decides which copy of a product wins at ingest.
+
+A record's product code is the text of its top-level ``code``: a string unchanged, a number
+as the file writes it.  Codes that are missing, null, false, zero or empty are none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import re
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leafscore.functions import jsonval as J
 from leafscore.functions.text import utrim
@@ -18,9 +26,14 @@ from leafscore.functions.text import utrim
 ARRIVAL = ["received_at", "feed_file", "line_no"]
 
 
+def product_code(v: Column, text: Column) -> Column:
+    """Product code of the record ``v`` that ``text`` spells out; NULL if it has none or is no object."""
+    code = J.field(v, "code")
+    return F.when(J.is_object(v) & J.truthy(code), F.coalesce(J.number_text(text, "code", code), J.as_text(code)))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``kind`` (blank, record, error), the parsed value ``v`` and, for a number as
-    product code, its text ``number_code`` to feed lines."""
+    """Add ``kind`` (blank, record, error), the parsed value ``v`` and its ``product_code`` to feed lines."""
     trimmed = J.with_value(lines, "_trimmed", utrim(F.col("line")))
     parsed = J.with_value(trimmed, "v", J.parse_strict(F.col("_trimmed")))
     kind = (
@@ -28,8 +41,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("v").isNotNull(), F.lit("record"))
         .otherwise(F.lit("error"))
     )
-    number_code = J.number_text(F.col("_trimmed"), "code", J.field(F.col("v"), "code"))
-    return parsed.withColumn("kind", kind).withColumn("number_code", number_code).drop("_trimmed")
+    code = product_code(F.col("v"), F.col("_trimmed"))
+    return parsed.withColumn("kind", kind).withColumn("product_code", code).drop("_trimmed")
 
 
 def read_jsonl(lines: DataFrame) -> DataFrame:
@@ -71,8 +84,6 @@ def quarantine_summary(lines: DataFrame, max_examples: int = 10) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("feed_file", "reason").orderBy("line_no")
     firsts = (
         rejected.select("feed_file", "reason", "line_no")
@@ -102,8 +113,6 @@ def load_report(lines: DataFrame, max_examples: int = 10) -> DataFrame:
     # The examples are the k smallest error line numbers of each file: rank the
     # errors inside their file and keep the first k before collecting them.
     errors = c.filter(is_err).select("feed_file", "line_no")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("feed_file").orderBy("line_no")
     firsts = (
         errors.withColumn("_r", F.row_number().over(w))
@@ -119,43 +128,72 @@ def load_report(lines: DataFrame, max_examples: int = 10) -> DataFrame:
     )
 
 
-def parse_document(body: Column) -> Column:
-    """Parse a whole-file document as one JSON value (JSON white space around it)."""
-    trimmed = F.regexp_replace(body, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
-    return J.parse_strict(trimmed)
+_SPACE = re.compile(r"[ \t\n\r]*")
 
 
-def document_elements(body: Column) -> Column:
-    """The records of a document as ``array<variant>``; NULL when it is not one JSON value.
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
 
-    The elements of an array are parsed one by one, so only a single record, not the
-    document, has to fit a VARIANT.  As in :func:`leafscore.functions.jsonval.parse_strict`,
-    two bracketed copies rule out text after the value.
+
+# Numbers are not converted, so none is too long.
+_JSON = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_no_constant)
+
+
+def element_texts(text: str) -> list[str] | None:
+    """The text of each record in a JSON document, exactly as written; None if it is not one JSON value.
+
+    The elements of an array are records; any other value is one record.
     """
-    one = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<array<variant>>")
-    two = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<variant>>")
-    elements = F.when((F.size(one) == 1) & (F.size(two) == 2), F.try_element_at(one, F.lit(1)))
-    value = parse_document(body)
-    # Any value but an array is one record; the cast to an array succeeds for arrays only.
-    single = F.when(value.isNotNull(), F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value)))
-    return F.coalesce(elements, single)
+
+    def skip(at: int) -> int:
+        return _SPACE.match(text, at).end()
+
+    try:
+        at, found = skip(0), []
+        if text[at : at + 1] != "[":
+            end = _JSON.raw_decode(text, at)[1]
+            return [text[at:end]] if skip(end) == len(text) else None
+        at = skip(at + 1)
+        if text[at : at + 1] != "]":
+            while True:
+                end = _JSON.raw_decode(text, at)[1]
+                found.append(text[at:end])
+                at = skip(end)
+                if text[at : at + 1] != ",":
+                    break
+                at = skip(at + 1)
+        return found if text[at : at + 1] == "]" and skip(at + 1) == len(text) else None
+    except (ValueError, RecursionError):
+        return None
+
+
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def document_elements(bodies: pa.Array) -> pa.Array:
+    """:func:`element_texts` of a column of documents."""
+    return pa.array([element_texts(body.as_py() or "") for body in bodies], pa.list_(pa.string()))
 
 
 def document_records(docs: DataFrame) -> DataFrame:
-    """One row per record of each parsed document, with its 1-based position.
+    """One row per record of each parsed document: 1-based ``position``, ``text``, its value ``v`` and ``product_code``.
 
     An array yields its elements in order (objects or not); an empty array yields
     nothing; any other value, null included, is one record at position 1.
-    Documents that do not parse yield nothing (see :func:`failed_documents`).
+    Documents that do not parse yield nothing (see :func:`failed_documents`).  A record too
+    large for a VARIANT has no ``v``; its code is read from the text.
     """
     others = [c for c in docs.columns if c != "body"]
-    records = docs.select(*others, F.posexplode(document_elements(F.col("body"))).alias("pos0", "v"))
-    return records.select(*others, (F.col("pos0") + 1).cast("int").alias("position"), "v")
+    records = docs.select(*others, F.posexplode(document_elements("body")).alias("pos0", "text"))
+    v = F.col("v")
+    parsed = J.with_value(records, "v", F.try_parse_json("text"))
+    small = F.get_json_object("text", "$.code")
+    unparsed = v.isNull() & F.col("text").startswith("{") & ~small.isin("", "0", "0.0", "false", "[]", "{}")
+    code = F.when(unparsed, small).otherwise(product_code(v, F.col("text")))
+    return parsed.select(*others, (F.col("pos0") + 1).cast("int").alias("position"), "text", "v", code.alias("product_code"))
 
 
 def document_report(docs: DataFrame) -> DataFrame:
     """Per document file: its records, and 1 error if it does not parse."""
-    counted = docs.select("feed_file", F.size(document_elements(F.col("body"))).alias("n"))
+    counted = docs.select("feed_file", F.size(document_elements("body")).alias("n"))
     return counted.groupBy("feed_file").agg(
         F.sum(F.greatest(F.coalesce("n", F.lit(0)), F.lit(0))).alias("records"),
         F.count_if(F.coalesce("n", F.lit(-1)) < 0).alias("errors"),
@@ -165,12 +203,12 @@ def document_report(docs: DataFrame) -> DataFrame:
 def read_json_document(docs: DataFrame) -> DataFrame:
     """Records of whole-file JSON documents as JSON text."""
     return document_records(docs).select(
-        "doc_id", "feed_file", "source", "position", F.to_json("v").alias("record")
+        "doc_id", "feed_file", "source", "position", F.coalesce(F.to_json("v"), "text").alias("record")
     )
 
 
 def failed_documents(docs: DataFrame) -> DataFrame:
     """Documents whose body is not exactly one JSON value (empty, truncated, ...)."""
-    return docs.filter(document_elements(F.col("body")).isNull()).select(
+    return docs.filter(document_elements("body").isNull()).select(
         "doc_id", "feed_file", "source", "received_at", F.lit("unparsable_document").alias("reason")
     )

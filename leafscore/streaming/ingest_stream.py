@@ -38,7 +38,7 @@ def ingest_batch(store_root: str, lines: DataFrame, batch_id: int) -> None:
     # JSON parse.  Both outputs read the parsed lines, so they are kept for the
     # batch and each line is parsed once (a lost cached block is recomputed from
     # the replayable source).
-    classified = S.classify_lines(spread(lines)).persist()
+    classified = S.classify_lines(spread(lines)).withColumn("row", F.monotonically_increasing_id()).persist()
     try:
         winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
         winners.select("product_code", "arrival", "source", "line_id", "record").write.mode("overwrite").parquet(f"{store_root}/raw_stream/batch_id={batch_id}")

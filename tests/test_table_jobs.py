@@ -5,7 +5,7 @@ import pytest
 from leafscore.plans import jobs, workflows
 
 NAMES = [
-    "load_report", "ingest_raw", "build_products", "build_ingredients",
+    "load_report", "build_products", "build_ingredients",
     "build_product_ingredients", "attribute_dimensions", "product_impact", "field_completeness",
 ]
 
