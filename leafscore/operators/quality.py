@@ -178,83 +178,98 @@ def variant_spellings(registry: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _rule(table: str, rule: str, violations: DataFrame) -> DataFrame:
-    """One audit row from a one-row ``violations`` count."""
-    return violations.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("v").cast("bigint").alias("violations")
-    )
-
-
-def _count_if(df: DataFrame, cond: Column) -> DataFrame:
-    return df.agg(F.count_if(cond).alias("v"))
-
-
-def _not_unique(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows whose key occurs more than once (rows with a NULL key part are exempt)."""
-    keyed = df.select(*key).dropna()
-    return keyed.groupBy(*key).agg(F.count("*").alias("n")).agg(
-        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("v")
-    )
-
-
-def _orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows (non-NULL key) without a parent row."""
-    c = child.select(F.col(child_key).alias("_k")).filter(F.col("_k").isNotNull())
-    p = parent.select(F.col(parent_key).alias("_k"))
-    return c.join(p, "_k", "left_anti").agg(F.count("*").alias("v"))
+def _one_of(column: str, *allowed: str) -> Column:
+    return F.coalesce(F.col(column).isin(*allowed), F.lit(False))
+
+
+_IMPACT = ("low", "medium", "high")
+
+# Rules that each row breaks or keeps on its own: (table, rule, condition of a row that breaks it).
+ROW_RULES = [
+    ("raw_products", "id_not_null", lambda: F.col("id").isNull()),
+    ("raw_products", "source_not_null", lambda: F.col("source").isNull()),
+    ("raw_products", "raw_json_not_null", lambda: F.col("raw_json").isNull()),
+    ("products", "name_not_null", lambda: F.col("product_name").isNull()),
+    ("products", "code_not_null", lambda: F.col("code").isNull()),
+    ("products", "unit_allowed", lambda: F.col("unit").isNotNull() & ~_one_of("unit", "g", "ml", "l", "kg")),
+    ("ingredients", "name_not_null", lambda: F.col("inci_name").isNull()),
+    ("links", "percentage_range", lambda: ~F.coalesce(F.col("percentage_estimated").between(0.0, 100.0), F.lit(True))),
+    ("labels", "impact_allowed", lambda: ~_one_of("estimated_impact", *_IMPACT)),
+    ("ratings", "impact_allowed", lambda: F.col("estimated_impact").isNotNull() & ~_one_of("estimated_impact", *_IMPACT)),
+]
+# The keys that tables hold: (table, kind of key, columns).
+KEYS = [
+    ("raw_products", "id", ["id"]),
+    ("raw_products", "code", ["product_code"]),
+    ("products", "code", ["code"]),
+    ("products", "source_code", ["source", "code"]),
+    ("ingredients", "name", ["inci_name"]),
+    ("links", "code", ["code"]),
+    ("links", "name", ["inci_name"]),
+    ("links", "pair", ["code", "inci_name"]),
+    ("labels", "name", ["inci_name"]),
+    ("ratings", "code", ["code"]),
+]
+# Keys that a table holds once at most: (table, rule, kind of key).
+UNIQUE_RULES = [
+    ("raw_products", "id_unique", "id"),
+    ("raw_products", "product_code_unique", "code"),
+    ("products", "source_code_unique", "source_code"),
+    ("ingredients", "name_unique", "name"),
+    ("links", "pair_unique", "pair"),
+    ("labels", "ingredient_unique", "name"),
+    ("ratings", "product_unique", "code"),
+]
+# Keys that another table must hold too: (table, rule, kind of key, other table).
+REFERENCE_RULES = [
+    ("products", "raw_row_exists", "code", "raw_products"),
+    ("links", "product_exists", "code", "products"),
+    ("links", "ingredient_exists", "name", "ingredients"),
+    ("labels", "ingredient_exists", "name", "ingredients"),
+    ("ratings", "product_exists", "code", "products"),
+]
+
+
+def _violations(rows: DataFrame, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """One audit row for each (table, rule, count) from a single aggregate over ``rows``."""
+    counts = rows.agg(*[F.coalesce(count, F.lit(0)).cast("bigint").alias(f"r{i}") for i, (_, _, count) in enumerate(rules)])
+    named = [
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(f"r{i}").alias("violations"))
+        for i, (table, rule, _) in enumerate(rules)
+    ]
+    return counts.select(F.inline(F.array(*named)))
 
 
 def constraint_audit(
     raw: DataFrame, products: DataFrame, registry: DataFrame, links: DataFrame, labels: DataFrame, ratings: DataFrame
 ) -> DataFrame:
-    """Violations of the store's not-null, unique, reference, enumeration and range rules."""
-    rules = [
-        _rule("raw_products", "id_not_null", _count_if(raw, F.col("id").isNull())),
-        _rule("raw_products", "id_unique", _not_unique(raw, ["id"])),
-        _rule("raw_products", "source_not_null", _count_if(raw, F.col("source").isNull())),
-        _rule("raw_products", "raw_json_not_null", _count_if(raw, F.col("raw_json").isNull())),
-        _rule("raw_products", "product_code_unique", _not_unique(raw, ["product_code"])),
-        _rule("products", "name_not_null", _count_if(products, F.col("product_name").isNull())),
-        _rule("products", "code_not_null", _count_if(products, F.col("code").isNull())),
-        _rule("products", "source_code_unique", _not_unique(products, ["source", "code"])),
-        _rule(
-            "products",
-            "unit_allowed",
-            _count_if(products, F.col("unit").isNotNull() & ~F.col("unit").isin("g", "ml", "l", "kg")),
-        ),
-        _rule("products", "raw_row_exists", _orphans(products, "code", raw, "product_code")),
-        _rule("ingredients", "name_not_null", _count_if(registry, F.col("inci_name").isNull())),
-        _rule("ingredients", "name_unique", _not_unique(registry, ["inci_name"])),
-        _rule("links", "pair_unique", _not_unique(links, ["code", "inci_name"])),
-        _rule(
-            "links",
-            "percentage_range",
-            _count_if(
-                links,
-                F.col("percentage_estimated").isNotNull() & ~F.col("percentage_estimated").between(0.0, 100.0),
-            ),
-        ),
-        _rule("links", "product_exists", _orphans(links, "code", products, "code")),
-        _rule("links", "ingredient_exists", _orphans(links, "inci_name", registry, "inci_name")),
-        _rule("labels", "ingredient_unique", _not_unique(labels, ["inci_name"])),
-        _rule(
-            "labels",
-            "impact_allowed",
-            _count_if(labels, ~F.coalesce(F.col("estimated_impact").isin("low", "medium", "high"), F.lit(False))),
-        ),
-        _rule("labels", "ingredient_exists", _orphans(labels, "inci_name", registry, "inci_name")),
-        _rule("ratings", "product_unique", _not_unique(ratings, ["code"])),
-        _rule(
-            "ratings",
-            "impact_allowed",
-            _count_if(
-                ratings,
-                F.col("estimated_impact").isNotNull() & ~F.col("estimated_impact").isin("low", "medium", "high"),
-            ),
-        ),
-        _rule("ratings", "product_exists", _orphans(ratings, "code", products, "code")),
-    ]
-    audit = reduce(DataFrame.unionByName, rules)
+    """Violations of the store's not-null, unique, reference, enumeration and range rules.
+
+    Each table is read twice whatever the number of rules: once for the rules of single
+    rows, and once for its keys.  All keys of all tables are counted by one grouping, from
+    which every uniqueness and reference rule follows; keys with a NULL part are exempt.
+    """
+    tables = {
+        "raw_products": raw, "products": products, "ingredients": registry, "links": links, "labels": labels, "ratings": ratings
+    }
+    audits, keys = [], []
+    for name, table in tables.items():
+        audits.append(_violations(table, [(t, rule, F.count_if(broken())) for t, rule, broken in ROW_RULES if t == name]))
+        held = [
+            F.struct(F.lit(kind).alias("kind"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
+            for t, kind, columns in KEYS
+            if t == name
+        ]
+        keys.append(table.select(F.inline(F.array(*held))).withColumn("holder", F.lit(name)))
+    whole = reduce(DataFrame.unionByName, keys).where(~F.exists("key", lambda part: part.isNull()))
+    counted = whole.groupBy("kind", "key").agg(*[F.count_if(F.col("holder") == name).alias(name) for name in tables])
+
+    def rows_of(table: str, kind: str, broken: Column) -> Column:
+        return F.sum(F.when((F.col("kind") == kind) & broken, F.col(table)))
+
+    rules = [(t, rule, rows_of(t, kind, F.col(t) > 1)) for t, rule, kind in UNIQUE_RULES]
+    rules += [(t, rule, rows_of(t, kind, F.col(other) == 0)) for t, rule, kind, other in REFERENCE_RULES]
+    audit = reduce(DataFrame.unionByName, [*audits, _violations(counted, rules)])
     return audit.withColumn("passed", F.col("violations") == 0)
 
 

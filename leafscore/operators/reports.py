@@ -24,6 +24,35 @@ def dim_impact(spark: SparkSession) -> DataFrame:
     )
 
 
+# The reporting views in SQL over stored tables; names in braces stand for the tables.
+VIEWS_SQL = {
+    "ingredients_co2": """
+        SELECT i.inci_name,
+               coalesce(e.estimated_impact, 'unknown') AS estimated_impact,
+               coalesce(e.confidence_score, 0D) AS confidence_score,
+               CASE e.estimated_impact WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 ELSE 0 END AS impact_score,
+               CASE WHEN e.confidence_score > 0.9 THEN 'High Trust'
+                    WHEN e.confidence_score > 0.7 THEN 'Medium Trust'
+                    WHEN e.confidence_score > 0 THEN 'Low Trust'
+                    ELSE 'Unverified' END AS trust_level,
+               coalesce(e.method, 'none') AS method,
+               e.created_at AS recorded_at
+        FROM {ingredients} i LEFT JOIN {ingredient_emissions} e ON i.inci_name = e.inci_name""",
+    "products_co2": """
+        SELECT p.code, p.product_name, p.brands, p.categories, p.countries, p.total_quantity, p.unit,
+               coalesce(m.estimated_impact, 'unknown') AS estimated_impact,
+               CASE m.estimated_impact WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 ELSE 0 END AS impact_score,
+               CASE WHEN m.code IS NULL THEN 'none' ELSE m.method END AS method,
+               m.updated_at AS recorded_at
+        FROM {products} p LEFT JOIN {co2_metrics} m ON p.code = m.code""",
+    "product_ingredients_bridge": "SELECT code, inci_name, percentage_estimated, rank FROM {product_ingredients}",
+    "dim_impact": """
+        SELECT * FROM VALUES ('high', 3, 1, 'High CO2 impact'), ('medium', 2, 2, 'Medium CO2 impact'),
+                             ('low', 1, 3, 'Low CO2 impact'), ('unknown', 0, 4, 'Not yet classified')
+        AS dim_impact(impact_label, impact_score, sort_order, description)""",
+}
+
+
 def trust_level(conf: Column) -> Column:
     """Trust bands of a stored confidence: > 0.9 high, > 0.7 medium, > 0 low, else unverified."""
     return (

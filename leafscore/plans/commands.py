@@ -484,16 +484,16 @@ def inspection_report(raw: DataFrame, products: DataFrame, registry: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
-def create_analytics_views(spark: SparkSession, model: FootprintModel) -> DataFrame:
-    """Register the four reporting views; return each view's row count."""
-    views = {
-        "ingredients_co2": R.ingredients_co2(model.registry, model.labels),
-        "products_co2": R.products_co2(model.products, model.ratings),
-        "product_ingredients_bridge": R.product_ingredients_bridge(model.links),
-        "dim_impact": R.dim_impact(spark),
-    }
+def create_analytics_views(store: FootprintStore) -> DataFrame:
+    """Create the four reporting views in the session's catalog; return each view's row count.
+
+    The views read the tables of ``store`` whenever they are asked, in any session that uses
+    the catalog, so they show what later runs add.
+    """
+    spark = store.spark
+    tables = {name: f"parquet.`{store.path(name)}`" for name in ("ingredients", "ingredient_emissions", "products", "co2_metrics", "product_ingredients")}
     counts = []
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+    for name, query in R.VIEWS_SQL.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query.format(**tables)}")
         counts.append(spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("view_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

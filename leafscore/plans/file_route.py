@@ -4,7 +4,8 @@ A folder holds ``ingredients``, ``products``, ``product_ingredients`` and
 ``ingredient_emissions`` as headed CSV (see :mod:`leafscore.sources.csv_files`).
 Scoring reads them with declared types, labels the registry names that the
 emissions file does not hold yet with the csv hypothesis template (no
-threshold), appends those labels to the emissions file, and overwrites the
+threshold), appends those labels to the emissions, writes all of these anew as one file
+with one header (``ingredient_emissions.csv``), and overwrites the
 equal-share product ratings (``co2_metrics``) and, when products are given, the
 field counts (``data_field_counts``).  :func:`publish` loads the two result files
 into tables, replacing what they held.
@@ -29,6 +30,7 @@ from leafscore.sources import csv_files as V
 from leafscore.sources.store import TableStore
 
 CSV_TEMPLATE = "csv"
+EMISSIONS_FILE = "ingredient_emissions.csv"
 
 
 def registry_link_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -68,6 +70,7 @@ def score_folder(
     V.write_csv(scored, f"{folder}/ingredient_emissions", mode="append")
 
     emissions = V.read_csv(spark, f"{folder}/ingredient_emissions", V.EMISSIONS_CSV)
+    V.write_single_csv(emissions, f"{folder}/{EMISSIONS_FILE}")
     codes = tables["products"].select(F.col("id").alias("product_id"), "code")
     links = (
         tables["links"]
@@ -102,7 +105,7 @@ def ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_emissions(spark: SparkSession, folder: str) -> DataFrame:
     """The emissions file read back, each row's ingredient id resolved to its name."""
-    emissions = V.read_csv(spark, f"{folder}/ingredient_emissions", V.EMISSIONS_CSV)
+    emissions = V.read_csv(spark, f"{folder}/{EMISSIONS_FILE}", V.EMISSIONS_CSV)
     names = V.read_ingredients(spark, f"{folder}/ingredients").select(F.col("id").alias("ingredient_id"), "inci_name")
     return emissions.join(names, "ingredient_id").select(
         "inci_name", "estimated_impact", "confidence_score", "method", "created_at"

@@ -176,7 +176,12 @@ def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.create_analytics_views(spark, model(spark, data_dir))
+    """Parse and classify into a store, then create the reporting views over it; their row counts."""
+    store, work = _store(spark, data_dir, "views")
+    now = _now()
+    K.parse(store, work, now)
+    K.classify(store, load(spark, data_dir, "label_logits"), now)
+    return K.create_analytics_views(store)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

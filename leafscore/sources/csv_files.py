@@ -72,6 +72,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+def write_single_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as one file with one header in folder ``path``, for tools that take a single file.
+
+    One task writes it, row by row.
+    """
+    write_csv(df.repartition(1), path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV files with a declared schema (every part file has its header)."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).option("mode", "FAILFAST").csv(path)
