@@ -215,25 +215,17 @@ def mention_rows(products_with_mentions: DataFrame) -> DataFrame:
     )
 
 
-def link_rows(products_with_links: DataFrame) -> DataFrame:
-    return products_with_links.select("code", F.explode("links").alias("l")).select(
+def link_rows(products_with_links: DataFrame, *keep: str) -> DataFrame:
+    """One row per product and ingredient, with the product columns ``keep``."""
+    return products_with_links.select("code", *keep, F.explode("links").alias("l")).select(
         "code",
+        *keep,
         F.col("l.name").alias("inci_name"),
         F.col("l.percentage").alias("percentage_estimated"),
         F.col("l.rank").alias("rank"),
     )
 
 
-def ingredient_id(name: Column) -> Column:
-    """Stable ingredient id: a 64-bit hash of the exact name (same name, same id)."""
-    return F.xxhash64(F.lit("ingredient"), name)
-
-
-def product_id(code: Column) -> Column:
-    """Stable product id from the product code (codes are unique across sources)."""
-    return F.xxhash64(F.lit("product"), code)
-
-
 def build_ingredients(mentions: DataFrame) -> DataFrame:
     """The registry: one row per distinct mention name with its mention count."""
     return mentions.groupBy(F.col("name").alias("inci_name")).agg(F.count("*").alias("mention_count"))

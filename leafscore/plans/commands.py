@@ -150,6 +150,18 @@ def _ts(run_time: dt.datetime):
     return F.lit(run_time).cast("timestamp_ntz")
 
 
+def _last_id(table: DataFrame) -> int:
+    return table.agg(F.max("id")).first()[0] or 0
+
+
+def store_raw(store: FootprintStore, fresh: DataFrame, run_time: dt.datetime, *keep: str) -> DataFrame:
+    """Append new codes to the raw store in arrival order, so that ids tell which rows are older."""
+    rows = fresh.select(
+        "arrival", "source", "product_code", F.col("record").alias("raw_json"), _ts(run_time).alias("ingested_at"), *keep
+    )
+    return store.append_new("raw_products", rows, ["product_code"], number="arrival", after=_last_id(store.raw()))
+
+
 # -- ingest ----------------------------------------------------------------
 
 
@@ -183,18 +195,7 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
     fresh = N.new_codes(winners, store.raw())
     # Raw rows keep the line they came from, so each run can report per file.
-    rows = (
-        fresh.select(
-            F.xxhash64(F.lit("raw"), "product_code").alias("id"),
-            "source",
-            "product_code",
-            F.col("record").alias("raw_json"),
-            _ts(run_time).alias("ingested_at"),
-            F.col("arrival.feed_file").alias("feed_file"),
-            "line_id",
-        )
-    )
-    staged = store.append_new("raw_products", rows, ["product_code"])
+    staged = store_raw(store, fresh.withColumn("feed_file", F.col("arrival.feed_file")), run_time, "feed_file", "line_id")
     report_lines(store, classified, run_time)
     inserted = staged.groupBy("feed_file").agg(F.count("*").alias("inserted"))
     summary = N.attempt_counts(classified).join(inserted, "feed_file", "left").select(
@@ -222,8 +223,7 @@ def ingest_documents(store: FootprintStore, docs: DataFrame, workspace: str, run
     records = parse_documents(store.spark, docs, workspace)
     attempts = N.qualifying(records, ["received_at", "feed_file", "position", "doc_id"])
     winners = N.first_per_code(attempts, ["source", "record"])
-    fresh = N.new_codes(winners, store.raw()).select("product_code", "source", "record")
-    stored = store.append_new("raw_products", N.as_raw_rows(fresh, _ts(run_time)), ["product_code"])
+    stored = store_raw(store, N.new_codes(winners, store.raw()), run_time)
     staged = stored.select("product_code", "source", F.col("raw_json").alias("record"))
     failed = store.append_new("failed_documents", S.failed_documents(docs), ["doc_id"])
     return {"inserted": staged, "failed": failed}
@@ -249,16 +249,8 @@ def ingest_files(store: FootprintStore, path: str, source: str, workspace: str,
     )
     attempts = N.qualifying(records, ["turn", "feed_file", "path", "position"])
     fresh = N.new_codes(N.first_per_code(attempts, ["source", "record"]), store.raw())
-    rows = fresh.select(
-        F.xxhash64(F.lit("raw"), "product_code").alias("id"),
-        "source",
-        "product_code",
-        F.col("record").alias("raw_json"),
-        _ts(run_time).alias("ingested_at"),
-        F.col("arrival.feed_file").alias("feed_file"),
-        F.col("arrival.position").alias("position"),
-    )
-    added = store.append_new("raw_products", rows, ["product_code"])
+    fresh = fresh.select("*", "arrival.feed_file", "arrival.position")
+    added = store_raw(store, fresh, run_time, "feed_file", "position")
     report_lines(store, lines, run_time)
     store.append_new("failed_documents", S.failed_documents(docs), ["doc_id"])
     store.overwrite(f"document_reports/{run_time:%Y%m%dT%H%M%S}", S.document_report(docs))
@@ -271,16 +263,22 @@ def ingest_files(store: FootprintStore, path: str, source: str, workspace: str,
 def store_ingredients(store: FootprintStore, model: FootprintModel) -> DataFrame:
     """Append the names that are not registered yet; return those rows."""
     registry = model.registry.select(
-        G.ingredient_id(F.col("inci_name")).alias("id"), "inci_name", "mention_count", model.now.alias("created_at")
+        F.col("inci_name").alias("place"), "inci_name", "mention_count", model.now.alias("created_at")
     )
-    return store.append_new("ingredients", registry, ["inci_name"])
+    return store.append_new("ingredients", registry, ["inci_name"], number="place", after=_last_id(store.registry()))
+
+
+def with_ingredient_id(store: FootprintStore, rows: DataFrame) -> DataFrame:
+    """``rows`` whose ``inci_name`` is registered, with its ``ingredient_id``."""
+    return rows.join(store.registry().select(F.col("id").alias("ingredient_id"), "inci_name"), "inci_name")
 
 
 def store_links(store: FootprintStore, model: FootprintModel) -> DataFrame:
-    """Append the product-ingredient pairs that are not linked yet; return those rows."""
-    links = model.links.select(
-        G.product_id(F.col("code")).alias("product_id"),
-        G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
+    """Register new names and append the pairs that are not linked yet; return the pairs."""
+    store_ingredients(store, model)
+    links = with_ingredient_id(store, G.link_rows(model.parsed, "raw_id")).select(
+        F.col("raw_id").alias("product_id"),
+        "ingredient_id",
         "code",
         "inci_name",
         "percentage_estimated",
@@ -290,9 +288,12 @@ def store_links(store: FootprintStore, model: FootprintModel) -> DataFrame:
 
 
 def store_products(store: FootprintStore, model: FootprintModel) -> DataFrame:
-    """Append the products that are not stored yet; return those rows."""
+    """Append the products that are not stored yet; return those rows.
+
+    A product has the id of its raw row.
+    """
     products = model.products.select(
-        G.product_id(F.col("code")).alias("id"),
+        F.col("raw_id").alias("id"),
         F.col("raw_id").alias("raw_product_id"),
         "code",
         "source",
@@ -331,7 +332,6 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
     done = store.read("parsed_rows", raw.select(*key).schema)
     waiting = raw.join(done, key, "left_anti").select(*raw.columns)
     model = FootprintModel(store.spark, waiting, workspace=workspace, run_time=run_time)
-    store_ingredients(store, model)
     store_links(store, model)
     store_products(store, model)
     store.append_new("parsed_rows", waiting.select(*key).dropna().distinct(), key)
@@ -360,10 +360,10 @@ def classify(
     """
     now = _ts(run_time)
     registry = store.registry()
-    pending = registry.select("inci_name").join(store.scores().select("inci_name"), "inci_name", "left_anti")
+    pending = registry.select("inci_name", F.col("id").alias("ingredient_id")).join(store.scores().select("inci_name"), "inci_name", "left_anti")
     predictions = C.classify_ingredients(logits).filter(F.col("template") == template)
     new_scores = predictions.join(pending, predictions["ingredient_name"] == pending["inci_name"]).select(
-        G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
+        "ingredient_id",
         "inci_name",
         "estimated_impact",
         "confidence_score",
@@ -386,9 +386,9 @@ def rate(store: FootprintStore, run_time: dt.datetime) -> DataFrame:
 
 
 def append_emissions(store: FootprintStore, labels: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Append labels for ingredients not labelled yet; stored labels never change."""
-    rows = labels.select(
-        G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
+    """Append labels for registered ingredients not labelled yet; stored labels never change."""
+    rows = with_ingredient_id(store, labels).select(
+        "ingredient_id",
         "inci_name",
         "estimated_impact",
         "confidence_score",
@@ -400,9 +400,9 @@ def append_emissions(store: FootprintStore, labels: DataFrame, run_time: dt.date
 
 
 def replace_emissions(store: FootprintStore, labels: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """Replace the label table with ``labels``; an empty input leaves it empty."""
-    rows = labels.select(
-        G.ingredient_id(F.col("inci_name")).alias("ingredient_id"),
+    """Replace the label table with the ``labels`` of registered ingredients; an empty input leaves it empty."""
+    rows = with_ingredient_id(store, labels).select(
+        "ingredient_id",
         "inci_name",
         "estimated_impact",
         "confidence_score",

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from leafscore.operators import classify as C
 from leafscore.operators import impact as I
-from leafscore.operators import ingredients as G
 from leafscore.operators import quality as Q
 from leafscore.sources import csv_files as V
 from leafscore.sources.store import TableStore
@@ -84,8 +83,8 @@ def score_folder(
         I.impact_value(F.col("estimated_impact")).alias("impact_value"),
     )
     rated = I.product_impact_equal_share(scored_links)
-    metrics = rated.select(
-        G.product_id(F.col("code")).alias("product_id"),
+    metrics = rated.join(codes, "code").select(
+        "product_id",
         "code",
         "avg_score",
         "estimated_impact",

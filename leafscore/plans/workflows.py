@@ -136,10 +136,10 @@ def feed_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store thresholded labels for registry names; appending again adds nothing."""
+    """Store thresholded labels for registry names."""
     store, _ = _store(spark, data_dir, "emissions")
     m = model(spark, data_dir)
-    K.append_emissions(store, m.labels, m.run_time)
+    K.store_ingredients(store, m)
     out = K.append_emissions(store, m.labels, m.run_time)
     return out.select("inci_name", "estimated_impact", "confidence_score", "method")
 
@@ -148,6 +148,7 @@ def replace_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh of the label table with the current thresholded predictions."""
     store, _ = _store(spark, data_dir, "emissions")
     m = model(spark, data_dir)
+    K.store_ingredients(store, m)
     out = K.replace_emissions(store, m.labels, m.run_time)
     return out.select("inci_name", "estimated_impact", "confidence_score", "method")
 

@@ -56,13 +56,20 @@ class TableStore:
         rows.write.mode("overwrite").partitionBy("run").parquet(self.path(name))
         return self.read(name, df.schema)
 
-    def append_new(self, name: str, df: DataFrame, key: list[str]) -> DataFrame:
-        """Append the rows of ``df`` whose ``key`` is not stored yet; return those rows."""
-        stored = self.read(name, df.schema).select(*key)
+    def append_new(self, name: str, df: DataFrame, key: list[str], number: str | None = None, after: int = 0) -> DataFrame:
+        """Append the rows of ``df`` whose ``key`` is not stored yet; return those rows.
+
+        With ``number`` that column gives way to ``id``: a number above ``after``, the
+        largest one given so far, that no other row has and that rises with the column.
+        """
+        stored = self.read(name, df.select(*key).schema)
         fresh = df.join(stored, key, "left_anti")
+        if number:
+            placed = fresh.repartitionByRange(number).sortWithinPartitions(number).drop(number)
+            fresh = placed.select((F.monotonically_increasing_id() + after + 1).alias("id"), "*")
         run = f"{self.path(name)}/run={_token()}"
         fresh.write.mode("errorifexists").parquet(run)
-        return self.spark.read.schema(df.schema).parquet(run)
+        return self.spark.read.schema(fresh.schema).parquet(run)
 
 
 def _token() -> str:

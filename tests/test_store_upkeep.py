@@ -9,7 +9,7 @@ from test_streaming import _write_file
 from leafscore.operators import quality, reports
 from leafscore.plans import commands
 from leafscore.sources import csv_files
-from leafscore.sources.tables import LABEL_LOGITS, RAW_PRODUCTS
+from leafscore.sources.tables import FEED_LINES, LABEL_LOGITS, RAW_PRODUCTS
 from leafscore.streaming import ingest_stream
 
 NOW = dt.datetime(2026, 1, 1)
@@ -109,3 +109,24 @@ def test_single_csv_file_has_one_header(spark, scratch):
     with open(f"{scratch}/names/{name}", encoding="utf-8") as file:
         assert file.read().count("inci_name") == 1
     assert _rows(csv_files.read_csv(spark, f"{scratch}/names", csv_files.INGREDIENTS_CSV)) == _rows(rows)
+
+
+def test_ids_never_clash_and_keep_store_order(spark, scratch):
+    record = lambda name: f'{{"product_name":"Soap","ingredients_text":"{name}, Aqua"}}'
+    base = spark.createDataFrame([(7, "s", "old", record("Rose"), NOW), (9, "s", "older", record("Mint"), NOW)], RAW_PRODUCTS)
+    store = commands.FootprintStore(spark, f"{scratch}/store", base)
+    names = {}
+    for step, codes in enumerate([["z", "b"], ["a", "z", "y"]]):
+        lines = [(i, "f", i, "s", NOW, f'{{"code":"{c}",{record(c * 4)[1:]}') for i, c in enumerate(codes)]
+        lines = spark.createDataFrame(lines, FEED_LINES).repartition(3)
+        commands.ingest_lines(store, lines, f"{scratch}/ingest{step}", NOW)
+        commands.parse(store, f"{scratch}/parse{step}", NOW)
+        registry = {r.inci_name: r.id for r in store.registry().collect()}
+        assert len(set(registry.values())) == len(registry) and registry.items() >= names.items()
+        names = registry
+    raw = store.raw().orderBy("id").collect()
+    assert [r.product_code for r in raw] == ["old", "older", "z", "b", "a", "y"]
+    ids = {r.product_code: r.id for r in raw}
+    links = {(r.product_id, r.ingredient_id) for r in store.links().collect()}
+    assert links == {(ids[r.code], names[r.inci_name]) for r in store.links().collect()} and len(links) == 12
+    assert {r.code: r.id for r in store.products().collect()} == ids
