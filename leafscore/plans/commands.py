@@ -195,7 +195,8 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
     fresh = N.new_codes(winners, store.raw())
     # Raw rows keep the line they came from, so each run can report per file.
-    staged = store_raw(store, fresh.withColumn("feed_file", F.col("arrival.feed_file")), run_time, "feed_file", "line_id")
+    fresh = fresh.select("*", "arrival.feed_file", "arrival.received_at")
+    staged = store_raw(store, fresh, run_time, "feed_file", "line_id", "received_at")
     report_lines(store, classified, run_time)
     inserted = staged.groupBy("feed_file").agg(F.count("*").alias("inserted"))
     summary = N.attempt_counts(classified).join(inserted, "feed_file", "left").select(

@@ -18,6 +18,7 @@ from leafscore.operators.inference import zero_shot_inference as run_inference
 from leafscore.operators.products import build_products as build_product_table
 from leafscore.operators.quality import field_completeness as count_fields
 from leafscore.plans import commands as K
+from leafscore.plans import quality_log
 from leafscore.plans.jobs import model
 from leafscore.session import configure, new_workspace
 from leafscore.sources.csv_files import FIELD_COUNTS_CSV, read_csv, write_csv
@@ -176,6 +177,15 @@ def inspection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.inspection_report(m.raw, m.products, m.registry, m.links)
 
 
+def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest every export line and log the store's figures; these at every month's end."""
+    store, work = _store(spark, data_dir, "quality-history")
+    lines = load(spark, data_dir, "feed_lines")
+    K.ingest_lines(store, lines, f"{work}/ingest", _now())
+    quality_log.update(store, lines, f"{work}/figures")
+    return quality_log.history(store)
+
+
 def create_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and classify into a store, then create the reporting views over it; their row counts."""
     store, work = _store(spark, data_dir, "views")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from test_streaming import _write_file
 
 from leafscore.operators import quality, reports
-from leafscore.plans import commands
+from leafscore.plans import commands, quality_log
 from leafscore.sources import csv_files
 from leafscore.sources.tables import FEED_LINES, LABEL_LOGITS, RAW_PRODUCTS
 from leafscore.streaming import ingest_stream
@@ -130,3 +130,34 @@ def test_ids_never_clash_and_keep_store_order(spark, scratch):
     links = {(r.product_id, r.ingredient_id) for r in store.links().collect()}
     assert links == {(ids[r.code], names[r.inci_name]) for r in store.links().collect()} and len(links) == 12
     assert {r.code: r.id for r in store.products().collect()} == ids
+
+
+def test_quality_history_continues_from_load_to_load(spark, scratch):
+    base = [(1, "s", "a", '{"product_name":"Soap","brands":"acme","ingredients_text":"Aqua, Rose"}', NOW), (2, "s", None, "{}", NOW)]
+    day = lambda month, n: dt.datetime(2026, month, n)
+    lines = [
+        (1, "f", 1, "s", day(1, 5), '{"code":"a","product_name":"Later"}'),
+        (2, "f", 2, "s", day(1, 31), '{"code":"b","product_name":"Oil","brands":"acme","ingredients_text":"Aqua, Mint, Aqua"}'),
+        (3, "f", 3, "s", day(3, 1), '{"code":"c","product_name":"Comb"}'),
+        (4, "g", 1, "s", day(4, 2), "{bad"),
+        (5, "g", 2, "s", day(4, 3), '{"code":"b","product_name":"Oil","ingredients_text":"Clay"}'),
+        (6, "g", 3, "s", day(4, 4), '{"code":"d","product_name":" "}'),
+    ]
+    found = []
+    for cuts in ([0, 6], [0, 2, 4, 6]):
+        root = f"{scratch}/{len(cuts)}"
+        store = commands.FootprintStore(spark, f"{root}/store", spark.createDataFrame(base, RAW_PRODUCTS))
+        for a, b in zip(cuts, cuts[1:]):
+            load = spark.createDataFrame(lines[a:b], FEED_LINES)
+            commands.ingest_lines(store, load, f"{root}/ingest{a}", NOW)
+            quality_log.update(store, load, f"{root}/figures{a}")
+        found.append([tuple(r) for r in quality_log.history(store).orderBy("month").collect()])
+        assert spark.read.parquet(f"{root}/figures{cuts[-2]}/parsed_products").count() == (3 if len(cuts) == 2 else 0)
+    month = lambda m: dt.date(2026, m, 1)
+    # month, raw rows, products, with ingredients, coverage, without brand, brands, names, links
+    assert found[0] == found[1] == [
+        (month(1), 3, 2, 2, 100.0, 0, 1, 3, 4),
+        (month(2), 3, 2, 2, 100.0, 0, 1, 3, 4),
+        (month(3), 4, 3, 2, 200 / 3, 1, 1, 3, 4),
+        (month(4), 5, 3, 2, 200 / 3, 1, 1, 3, 4),
+    ]
