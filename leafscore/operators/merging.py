@@ -21,9 +21,10 @@ def merged_names(registry: DataFrame) -> DataFrame:
 
 
 def merged_registry(registry: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per merged ingredient, with the mentions of all its spellings."""
+    """One row per merged ingredient: its normalised name and the mentions of all its spellings."""
     rows = registry.join(names, "inci_name").groupBy(F.col("merged_name").alias("inci_name"))
-    return rows.agg(F.sum("mention_count").alias("mention_count"))
+    merged = rows.agg(F.sum("mention_count").alias("mention_count"))
+    return merged.withColumn("norm_key", normalize_key(F.col("inci_name")))
 
 
 def merged_links(mentions: DataFrame, names: DataFrame) -> DataFrame:
