@@ -30,7 +30,7 @@ from leafscore.llm.words import block_number, packed, text_blocks, unpacked
 _LOW = (1 << 32) - 1
 RESULTS = {
     "n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "n_best": "long", "count_sum": "long", "groups": "string"
-}
+}
 
 
 def default_piece_tokenizer() -> str:

@@ -163,7 +163,7 @@ def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
     rows[0] = (
         1, nodes[0].own, text[0], text[0] / tags[0], nodes[0].links / max(1, nodes[0].own), links[0] / page,
         0, 0, 0, any_content, 0, 1, 1, 0, len(nodes[0].children), 0, 0, 0, text[0] / page,
-    )
+    )
     for parent in nodes:
         same = {}
         for i in parent.children:
@@ -177,7 +177,7 @@ def features(nodes: list[Node], hide_landmarks: bool = False) -> np.ndarray:
                 content[i], boilerplate[i], name[i], any_content,
                 place / len(parent.children), len(parent.children), same[x.tag], previous, len(x.children),
                 x.tag[0] == "h" and x.tag[1:].isdigit(), x.tag == "p", x.tag == "li", text[i] / page,
-            )
+            )
             previous = text[i]
     return rows
 

@@ -55,7 +55,7 @@ RESTRICTION = {
     "": 0.5, "0bsd": 0.1, "agpl": 0.8, "apache": 0.2, "bsd": 0.2, "bsl": 0.2, "cc-by": 0.3, "cc-by-nc": 0.8,
     "cc-by-nd": 0.8, "cc-by-sa": 0.5, "cc0": 0.0, "epl": 0.5, "gpl": 0.7, "isc": 0.2, "lgpl": 0.6, "mit": 0.2,
     "mpl": 0.5, "public-domain": 0.0, "reserved": 1.0, "unlicense": 0.0,
-}
+}
 EXCEPTION_EASES = 0.1
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _WORDS_OF = bytes(

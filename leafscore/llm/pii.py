@@ -83,7 +83,7 @@ def _labelled(kind: str, order: int, found: Column) -> Column:
             s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind"),
             s["value"].alias("value"),
         ),
-    )
+    )
 
 
 def _terms(text: Column) -> Column:
@@ -161,7 +161,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return F.struct(
             s["start"].alias("start"), F.lit(len(KINDS)).alias("order"), s["end"].alias("end"), kind.alias("kind"),
             s["value"].alias("value"),
-        )
+        )
 
     marked = marked.select("text_key", F.transform(spans(F.col("text"), pattern), term_span).alias("term_spans"))
     marked = materialise(marked, "term-spans")

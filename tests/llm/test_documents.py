@@ -263,7 +263,7 @@ def test_empty_tables(spark):
         exact_dedup.find_duplicates(empty), exact_dedup.drop_duplicates(empty), near_dedup.group_near_duplicates(empty),
         near_dedup.keep_one_per_group(empty), mixing.mix(empty), licences.scan_licences(empty), bpe.encode(empty, path),
         pii.find_personal_data(empty), knn.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
-    ]
+    ]
     assert [r.count() for r in results] == [0] * len(results)
 
 
@@ -276,7 +276,7 @@ def test_long_runs_take_linear_time(spark):
     assert found == {
         0: [], 1: [("email", 4_000_001, 4_000_003 + len(labels))], 2: [], 3: [("ip", len(labels) + 1, len(labels) + 8)],
         4: [("email", 0, 5), ("email", 5, 11)], 5: [("ip", 0, 7), ("ip", 8, 15)],
-    }
+    }
     found = licences.scan("cc by " * 400_000 + "general public license")
     assert (found["n_base"], found["first_word"], found["last_word"]) == (400_001, 0, 800_000)
 
