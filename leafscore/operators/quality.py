@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafscore.functions import jsonval as J
 from leafscore.functions.text import normalize_key
 from leafscore.operators.ingredients import with_mentions
 from leafscore.operators.products import product_name
@@ -251,7 +250,7 @@ def constraint_audit(
     """
     tables = {
         "raw_products": raw, "products": products, "ingredients": registry, "links": links, "labels": labels, "ratings": ratings
-    }
+    }
     audits, keys = [], []
     for name, table in tables.items():
         audits.append(_violations(table, [(t, rule, F.count_if(broken())) for t, rule, broken in ROW_RULES if t == name]))

@@ -25,7 +25,7 @@ def test_top_level_split_follows_the_rule(spark):
     texts = [
         "a, b,c", "a (b, c), d", "a, b) c, d", "a (b, c, d", "a ((b, c), d), e", "(a,b),(c,d", ",,", "", "x\x01c,y\x01e (p\x01c, q)",
         "a,  b)", "a) , (b, c) d, e", "a,\n(b,\n c),\td",
-    ]
+    ]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", split_top_level(F.col("t")).alias("items")).collect()
     assert [r["items"] for r in rows] == [_split(r["t"]) for r in rows]
 

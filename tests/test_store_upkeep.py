@@ -85,7 +85,7 @@ def test_constraint_audit_counts_each_broken_rule(spark):
         ("links", "pair_unique"): 2, ("links", "percentage_range"): 1, ("links", "product_exists"): 1, ("links", "ingredient_exists"): 1,
         ("labels", "ingredient_unique"): 2, ("labels", "impact_allowed"): 2, ("labels", "ingredient_exists"): 1,
         ("ratings", "product_unique"): 0, ("ratings", "impact_allowed"): 1, ("ratings", "product_exists"): 1,
-    }
+    }
     empty = quality.constraint_audit(*[t.limit(0) for t in (raw, products, registry, links, labels, ratings)])
     assert empty.count() == 22 and empty.where("passed").count() == 22
 
@@ -160,4 +160,4 @@ def test_quality_history_continues_from_load_to_load(spark, scratch):
         (month(2), 3, 2, 2, 100.0, 0, 1, 3, 4),
         (month(3), 4, 3, 2, 200 / 3, 1, 1, 3, 4),
         (month(4), 5, 3, 2, 200 / 3, 1, 1, 3, 4),
-    ]
+    ]
