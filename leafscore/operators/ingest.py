@@ -12,7 +12,9 @@ travels the shuffle as one small row per partition, and only winners' records ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafscore.functions import jsonval as J
@@ -45,13 +47,13 @@ def feed_attempts(lines: DataFrame) -> DataFrame:
     return qualifying(classified, ["received_at", "feed_file", "line_no", "line_id"])
 
 
-def first_per_code(attempts: DataFrame, payload: list[str]) -> DataFrame:
-    """The earliest attempt per product code, with the ``payload`` columns.
+def first_per_code(attempts: DataFrame, payload: list[str], pick: Callable[[Column], Column] = F.min) -> DataFrame:
+    """The earliest attempt per product code, with the ``payload`` columns; the latest if ``pick`` is ``max``.
 
     ``attempts`` come from stored or cached rows with a number ``row`` of their own, which
     fetches the winners and decides between repeated rows.
     """
-    first = attempts.groupBy("product_code").agg(F.min(F.struct("arrival", "row")).alias("first"))
+    first = attempts.groupBy("product_code").agg(pick(F.struct("arrival", "row")).alias("first"))
     winners = attempts.join(first.select("first.row"), "row", "left_semi")
     return winners.select("product_code", "arrival", *payload)
 

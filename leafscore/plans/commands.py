@@ -189,7 +189,8 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
     The lines are parsed once and kept in the workspace; from that copy the run
     appends the winning record of every unseen code to ``raw_products``,
     quarantines malformed and non-object lines, writes the per-file load report
-    and returns the per-file summary (records, errors, attempted, inserted).
+    and returns the per-file summary (records, errors, attempted, inserted), the rows
+    added and the parsed lines.
     """
     classified = parse_lines(store.spark, lines, workspace)
     winners = N.first_per_code(N.feed_attempts(classified), ["source", "line_id", "record"])
@@ -206,7 +207,7 @@ def ingest_lines(store: FootprintStore, lines: DataFrame, workspace: str, run_ti
         "attempted",
         F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"),
     )
-    return {"summary": summary, "inserted": staged}
+    return {"summary": summary, "inserted": staged, "lines": classified}
 
 
 def parse_documents(spark: SparkSession, docs: DataFrame, workspace: str) -> DataFrame:
@@ -332,11 +333,16 @@ def parse(store: FootprintStore, workspace: str, run_time: dt.datetime, raw: Dat
     key = ["source", "product_code"]
     done = store.read("parsed_rows", raw.select(*key).schema)
     waiting = raw.join(done, key, "left_anti").select(*raw.columns)
-    model = FootprintModel(store.spark, waiting, workspace=workspace, run_time=run_time)
+    store_parsed(store, FootprintModel(store.spark, waiting, workspace=workspace, run_time=run_time))
+    return store.flagged_products()
+
+
+def store_parsed(store: FootprintStore, model: FootprintModel) -> None:
+    """Write the links, names and products of the model's raw rows, then mark these rows as parsed."""
     store_links(store, model)
     store_products(store, model)
-    store.append_new("parsed_rows", waiting.select(*key).dropna().distinct(), key)
-    return store.flagged_products()
+    key = ["source", "product_code"]
+    store.append_new("parsed_rows", model.raw.select(*key).dropna().distinct(), key)
 
 
 # -- classify ----------------------------------------------------------------

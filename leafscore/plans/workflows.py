@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafscore.operators import impact as I
+from leafscore.operators import trends
 from leafscore.operators.inference import zero_shot_inference as run_inference
 from leafscore.operators.products import build_products as build_product_table
 from leafscore.operators.quality import field_completeness as count_fields
 from leafscore.plans import commands as K
-from leafscore.plans import quality_log
+from leafscore.plans import quality_log, revision
 from leafscore.plans.jobs import model
 from leafscore.session import configure, new_workspace
 from leafscore.sources.csv_files import FIELD_COUNTS_CSV, read_csv, write_csv
@@ -186,6 +187,44 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_log.history(store)
 
 
+def _filled_store(spark: SparkSession, data_dir: str, label: str) -> tuple[K.FootprintStore, str, DataFrame, DataFrame]:
+    """A store with every export line ingested, parsed and rated; its work folder, the parsed lines and the logits."""
+    store, work = _store(spark, data_dir, label)
+    logits = load(spark, data_dir, "label_logits")
+    lines = K.ingest_lines(store, load(spark, data_dir, "feed_lines"), f"{work}/ingest", _now())["lines"]
+    K.parse(store, f"{work}/parse", _now())
+    K.classify(store, logits, _now())
+    return store, work, lines, logits
+
+
+def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace stored records by their latest deliveries; how ingredients and ratings changed."""
+    store, work, lines, logits = _filled_store(spark, data_dir, "refresh")
+    return revision.refresh(store, f"{work}/refreshed", lines, logits, f"{work}/refresh", _now())
+
+
+def withdraw_source(spark: SparkSession, data_dir: str, source: str = "lab_import") -> DataFrame:
+    """Delete one source's records from the store; what takes their place."""
+    store, work, lines, logits = _filled_store(spark, data_dir, "withdraw")
+    return revision.withdraw(store, f"{work}/remaining", source, lines, logits, f"{work}/withdraw", _now())
+
+
+def merge_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge products stored under several spellings of one barcode; the merged barcodes."""
+    store, work, _, _ = _filled_store(spark, data_dir, "barcodes")
+    return revision.merge_barcodes(store, f"{work}/merged", f"{work}/merge", _now())
+
+
+def brand_impact_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's mean product impact at every month's end, as updates arrive."""
+    configure(spark)
+    work = new_workspace(spark, "brand-trend")
+    lines = K.parse_lines(spark, load(spark, data_dir, "feed_lines"), work)
+    records = revision.month_end_records(lines, load(spark, data_dir, "raw_products"), f"{work}/records")
+    rated = revision.rated_records(records, load(spark, data_dir, "label_logits"), f"{work}/rated")
+    return trends.brand_impact_trend(rated)
+
+
 def create_analytics_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and classify into a store, then create the reporting views over it; their row counts."""
     store, work = _store(spark, data_dir, "views")
