@@ -4,10 +4,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from leafscore.operators import trends
 from leafscore.plans import commands, revision, workflows
-from leafscore.sources.tables import FEED_LINES, LABEL_LOGITS, RAW_PRODUCTS
+from leafscore.plans.model import FootprintModel
+from leafscore.sources.tables import FEED_LINES, LABEL_LOGITS, RAW_PRODUCTS, load
 
 NOW = dt.datetime(2026, 1, 1)
 HIGH, LOW = "Rose Oil", "Aqua"
@@ -115,8 +117,21 @@ def test_brand_trend_follows_records_in_force(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_brand_trend_on_the_tables(spark, data_root, folder):
-    trend = workflows.brand_impact_trend(spark, f"{data_root}/{folder}")
-    assert trend.count() > 0
-    assert trend.groupBy("brand", "month").count().where("count > 1").count() == 0
-    assert trend.where("mean_score not between 1 and 3 or pct_high not between 0 and 100").count() == 0
+def test_brand_trend_ends_with_the_refreshed_ratings(spark, data_root, scratch, folder):
+    data = f"{data_root}/{folder}"
+    trend = workflows.brand_impact_trend(spark, data)
+    last = trend.where(F.col("month") == trend.agg(F.max("month")).first()[0])
+    found = {r.brand: (r.product_count, pytest.approx(r.mean_score), pytest.approx(r.pct_high)) for r in last.collect()}
+
+    store = commands.FootprintStore(spark, f"{scratch}/store", load(spark, data, "raw_products"))
+    logits = load(spark, data, "label_logits")
+    lines = commands.ingest_lines(store, load(spark, data, "feed_lines"), f"{scratch}/ingest", NOW)["lines"]
+    # Codes of the feeds alone have a record in force from their first named delivery on.
+    revision.refresh(store, f"{scratch}/next", lines, logits, f"{scratch}/refresh", NOW)
+    new = commands.FootprintStore(spark, f"{scratch}/next")
+    model = FootprintModel(spark, revision.first_stored(new.raw()), logits, workspace=f"{scratch}/model")
+    rated = model.products.join(model.ratings.where("avg_score is not null"), "code")
+    brands = rated.withColumn("brand", F.explode(F.split("brands", ", "))).groupBy("brand").agg(
+        F.count("*").alias("n"), F.avg("avg_score").alias("mean"), (100 * F.avg((F.col("estimated_impact") == "high").cast("int"))).alias("high")
+    )
+    assert {r.brand: (r.n, r["mean"], r.high) for r in brands.collect()} == found != {}
