@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from leafscore.operators.ingredients import link_rows
 from leafscore.plans import jobs
 
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -41,3 +42,9 @@ def test_filter_reaches_the_scan(spark, data_root, capsys):
     plan = _plan(jobs.confidence_filter(spark, os.path.join(data_root, "sf0.001")), capsys)
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("template" in line for line in pushed), plan
+
+
+def test_links_sort_the_mentions_of_a_product_once(spark, data_root, capsys):
+    parsed = jobs.model(spark, os.path.join(data_root, "sf0.001"), shared=False).parsed
+    plan = _plan(link_rows(parsed), capsys)
+    assert plan.count("array_sort(transform(") == 1, plan.count("array_sort(")
