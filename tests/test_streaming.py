@@ -85,3 +85,21 @@ def test_single_file_and_folder_give_the_same(spark):
         for i, path in enumerate((f"{root}/lines.parquet", f"{root}/one/{part}"))
     ]
     assert _codes(results[0]) == _codes(results[1]) == ["same", "x", "y"]
+
+
+def test_a_large_batch_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    tasks, classify = [], ingest_stream.S.classify_lines
+
+    def counted(lines):
+        tasks.append(lines.rdd.getNumPartitions())
+        return classify(lines)
+
+    monkeypatch.setattr(ingest_stream.S, "classify_lines", counted)
+    monkeypatch.setattr(ingest_stream, "LINES_PER_TASK", 10, raising=False)
+    lines = spark.range(0, 200, 1, 4).selectExpr(
+        "id as line_id", "'a.jsonl' as feed_file", "id as line_no", "'feed' as source",
+        "timestamp_ntz'2026-01-01 00:00:00' as received_at", """'{"code": "' || id || '"}' as line""",
+    )
+    ingest_stream.ingest_batch(f"{scratch}/store", lines, 0)
+    assert tasks == [21]
+    assert spark.read.parquet(f"{scratch}/store/raw_stream").count() == 200
