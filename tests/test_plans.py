@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from leafscore.operators.ingest import feed_attempts, first_per_code
 from leafscore.operators.ingredients import link_rows
-from leafscore.plans import jobs
+from leafscore.plans import commands, jobs
+from leafscore.sources.tables import load
 
 PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 JOBS = [
@@ -48,3 +50,9 @@ def test_links_sort_the_mentions_of_a_product_once(spark, data_root, capsys):
     parsed = jobs.model(spark, os.path.join(data_root, "sf0.001"), shared=False).parsed
     plan = _plan(link_rows(parsed), capsys)
     assert plan.count("array_sort(transform(") == 1, plan.count("array_sort(")
+
+
+def test_a_line_becomes_a_json_value_once(spark, data_root):
+    lines = load(spark, os.path.join(data_root, "sf0.001"), "feed_lines")
+    plan = feed_attempts(lines).select("v")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1, plan
