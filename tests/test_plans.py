@@ -52,6 +52,14 @@ def test_links_sort_the_mentions_of_a_product_once(spark, data_root, capsys):
     assert plan.count("array_sort(transform(") == 1, plan.count("array_sort(")
 
 
+def test_only_winning_records_are_written_as_text(spark, data_root, scratch):
+    lines = commands.parse_lines(spark, load(spark, os.path.join(data_root, "sf0.001"), "feed_lines"), scratch)
+    winners = first_per_code(feed_attempts(lines), ["record"])
+    plan = winners._jdf.queryExecution().optimizedPlan().toString()
+    before_join = plan[plan.index("Join LeftSemi"):]
+    assert "StructsToJson" in plan and "StructsToJson" not in before_join, plan
+
+
 def test_a_line_becomes_a_json_value_once(spark, data_root):
     lines = load(spark, os.path.join(data_root, "sf0.001"), "feed_lines")
     plan = feed_attempts(lines).select("v")._jdf.queryExecution().optimizedPlan().toString()
