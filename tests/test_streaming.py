@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow as pa
@@ -103,3 +104,23 @@ def test_a_large_batch_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
     ingest_stream.ingest_batch(f"{scratch}/store", lines, 0)
     assert tasks == [21]
     assert spark.read.parquet(f"{scratch}/store/raw_stream").count() == 200
+
+
+def test_a_batch_is_whole_when_its_lines_are_parsed_again_in_another_order(spark, scratch, monkeypatch):
+    # Executors may each compute a cached block, and a shuffle hands a task its rows in any order.
+    classify = ingest_stream.S.classify_lines
+
+    def reordered(batches):
+        for batch in batches:
+            yield batch.take(pa.array(random.sample(range(batch.num_rows), batch.num_rows), pa.int64()))
+
+    monkeypatch.setattr(ingest_stream.S, "classify_lines", lambda lines: classify(lines.mapInArrow(reordered, lines.schema)))
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *_: df)
+    # Made-up lines: each code is sent twice.
+    lines = spark.range(0, 400, 1, 4).selectExpr(
+        "id as line_id", "'a.jsonl' as feed_file", "id as line_no", "'feed' as source",
+        "timestamp_ntz'2026-01-01 00:00:00' as received_at", """'{"code": "c' || id % 200 || '"}' as line""",
+    )
+    ingest_stream.ingest_batch(f"{scratch}/store", lines, 0)
+    stored = spark.read.parquet(f"{scratch}/store/raw_stream").collect()
+    assert sorted(r.line_id for r in stored) == list(range(200))
